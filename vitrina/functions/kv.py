@@ -10,13 +10,16 @@ commas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import blank_to_null, trim_control
 
 _TOKENS = r"[^,{}\[\]]+|[,{}\[\]]"
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def strip_outer(col: Column, open_char: str, close_char: str) -> Column:
@@ -28,7 +31,7 @@ def strip_outer(col: Column, open_char: str, close_char: str) -> Column:
 def split_top_level(inner: Column) -> Column:
     """Cut text at commas outside braces and brackets; keeps empty pieces."""
     toks = F.regexp_extract_all(inner, F.lit(_TOKENS), F.lit(0))
-    init = F.struct(F.lit(0).alias("depth"), _EMPTY.alias("pieces"), F.lit("").alias("cur"))
+    init = F.struct(F.lit(0).alias("depth"), _empty().alias("pieces"), F.lit("").alias("cur"))
 
     def step(acc, t):
         cut = (t == F.lit(",")) & (acc["depth"] == 0)
@@ -55,15 +58,15 @@ def glue_pieces(pieces: Column) -> Column:
         glued = F.concat(F.slice(acc, F.lit(1), n - 1), F.array(F.concat(F.element_at(acc, -1), F.lit(","), p)))
         return F.when(F.instr(p, "=") > 0, F.concat(acc, F.array(p))).when(n == 0, acc).otherwise(glued)
 
-    return F.aggregate(pieces, _EMPTY, step)
+    return F.aggregate(pieces, _empty(), step)
 
 
-def members(inner: Column) -> Column:
+def member_pairs(inner: Column) -> Column:
     """Array of struct(name, value, pos) for the inside of one ``{...}`` text.
-    Names and values are trimmed, an empty value is null and a repeated name
-    keeps only its last occurrence."""
+    Names and values are trimmed and an empty value is null; repeated names
+    are all kept (see ``last_wins``)."""
     pieces = glue_pieces(split_top_level(inner))
-    pairs = F.transform(
+    return F.transform(
         pieces,
         lambda p, i: F.struct(
             trim_control(F.substring_index(p, "=", 1)).alias("name"),
@@ -71,16 +74,35 @@ def members(inner: Column) -> Column:
             i.alias("pos"),
         ),
     )
+
+
+def last_wins(pairs: Column) -> Column:
+    """Keep only the last occurrence of each name.  ``pairs`` should be a
+    column reference: it is scanned once per element."""
     return F.filter(
         pairs,
         lambda m: ~F.exists(pairs, lambda o: (o["name"] == m["name"]) & (o["pos"] > m["pos"])),
     )
 
 
-def kv_map(inner: Column) -> Column:
-    """Map of name to raw value text for the inside of one ``{...}`` text."""
-    ms = members(inner)
-    return F.map_from_arrays(F.transform(ms, lambda m: m["name"]), F.transform(ms, lambda m: m["value"]))
+def pairs_to_map(pairs: Column) -> Column:
+    return F.map_from_arrays(F.transform(pairs, lambda m: m["name"]), F.transform(pairs, lambda m: m["value"]))
+
+
+def with_members(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the last-wins members of the ``{...}`` inside held in ``source``.
+
+    The parse is materialised as its own column before it is filtered, so
+    the optimizer keeps one copy of the fold per row instead of inlining it
+    at every use."""
+    tmp = f"_{target}_pairs"
+    return df.withColumn(tmp, member_pairs(F.col(source))).withColumn(target, last_wins(F.col(tmp))).drop(tmp)
+
+
+def with_kv_map(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: map of member name to raw value text of ``source``."""
+    tmp = f"_{target}_members"
+    return with_members(df, source, tmp).withColumn(target, pairs_to_map(F.col(tmp))).drop(tmp)
 
 
 def list_items(text: Column) -> Column:
@@ -88,7 +110,7 @@ def list_items(text: Column) -> Column:
     ``[]``, a missing value or a non-list give an empty list."""
     inner = trim_control(strip_outer(text, "[", "]"))
     items = F.transform(split_top_level(inner), lambda x: trim_control(x))
-    return F.when(inner.isNull() | (inner == F.lit("")), _EMPTY).otherwise(items)
+    return F.when(inner.isNull() | (inner == F.lit("")), _empty()).otherwise(items)
 
 
 # ---------------------------------------------------------------- writing

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import json as J
 from vitrina.functions import kv
+from vitrina.functions.columns import fenced
 from vitrina.functions.text import trim_control
 from vitrina.operators.lake import local_time
 
@@ -35,8 +36,8 @@ def _inner(lines: DataFrame) -> DataFrame:
 
 def catalog_dump_parse(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no, member name) with the raw value text."""
-    parsed = _inner(lines).where(F.col("inner").isNotNull())
-    return parsed.select("file", "line_no", F.explode(kv.members(F.col("inner"))).alias("m")).select(
+    parsed = kv.with_members(_inner(lines).where(F.col("inner").isNotNull()), "inner", "members")
+    return parsed.select("file", "line_no", F.explode("members").alias("m")).select(
         "file", "line_no", F.col("m.name").alias("name"), F.col("m.value").alias("value")
     )
 
@@ -46,48 +47,80 @@ def _number(text, pattern, cast):
     return F.when(ok, text.try_cast(cast))
 
 
+def _get(map_col: str, key: str):
+    return F.try_element_at(F.col(map_col), F.lit(key))
+
+
 def type_dump_lines(lines: DataFrame) -> DataFrame:
-    """Typed catalogue rows with ``reason`` (null when accepted) for non-blank lines."""
-    base = _inner(lines).where(~F.col("blank"))
-    m = kv.kv_map(F.coalesce(F.col("inner"), F.lit("")))
-    get = lambda k: F.try_element_at(F.col("m"), F.lit(k))
-    price = kv.strip_outer(get("price"), "{", "}")
-    stock = kv.strip_outer(get("stock"), "{", "}")
-    pm = kv.kv_map(price)
-    sm = kv.kv_map(stock)
-    amount_txt = F.try_element_at(pm, F.lit("amount"))
-    avail_txt = F.try_element_at(sm, F.lit("available"))
-    reserved_txt = F.try_element_at(sm, F.lit("reserved"))
-    amount = _number(amount_txt, _NUMBER, "double")
-    avail = _number(avail_txt, _INTEGER, "int")
-    reserved = _number(reserved_txt, _INTEGER, "int")
-    created = local_time(get("created_at"))
-    updated = local_time(get("updated_at"))
-    bad_number = (price.isNotNull() & amount.isNull()) | (stock.isNotNull() & (avail.isNull() | reserved.isNull()))
-    bad_ts = (get("created_at").isNotNull() & created.isNull()) | (get("updated_at").isNotNull() & updated.isNull())
+    """Typed catalogue rows with ``reason`` (null when accepted) for non-blank lines.
+
+    Each stage is its own projection: the line's members, then the price
+    and stock members, then the typed values, then the reason, so every
+    fold runs once per row."""
+    base = _inner(lines).where(~F.col("blank")).withColumn("inner_", F.coalesce(F.col("inner"), F.lit("")))
+    fields = ["product_id", "name", "description", "brand", "category", "tags", "created_at", "updated_at"]
+    step1 = kv.with_kv_map(base, "inner_", "m")
+    step2 = step1.select(
+        "file",
+        "line_no",
+        "inner",
+        *[_get("m", f).alias(f) for f in fields],
+        kv.strip_outer(_get("m", "price"), "{", "}").alias("price_"),
+        kv.strip_outer(_get("m", "stock"), "{", "}").alias("stock_"),
+    )
+    step3 = kv.with_kv_map(kv.with_kv_map(step2, "price_", "pm"), "stock_", "sm")
+    step4 = step3.select(
+        "file",
+        "line_no",
+        "inner",
+        "product_id",
+        "name",
+        "description",
+        "brand",
+        "category",
+        "price_",
+        "stock_",
+        F.col("created_at").alias("created_raw"),
+        F.col("updated_at").alias("updated_raw"),
+        _number(_get("pm", "amount"), _NUMBER, "double").alias("price_amount"),
+        _get("pm", "currency").alias("price_currency"),
+        _number(_get("sm", "available"), _INTEGER, "int").alias("stock_available"),
+        _number(_get("sm", "reserved"), _INTEGER, "int").alias("stock_reserved"),
+        kv.list_items(F.col("tags")).alias("tags"),
+        local_time(F.col("created_at")).alias("created_at"),
+        local_time(F.col("updated_at")).alias("updated_at"),
+    )
+    c = F.col
+    bad_number = (c("price_").isNotNull() & c("price_amount").isNull()) | (
+        c("stock_").isNotNull() & (c("stock_available").isNull() | c("stock_reserved").isNull())
+    )
+    bad_ts = (c("created_raw").isNotNull() & c("created_at").isNull()) | (
+        c("updated_raw").isNotNull() & c("updated_at").isNull()
+    )
     reason = (
-        F.when(F.col("inner").isNull(), F.lit("no_braces"))
-        .when(get("product_id").isNull(), F.lit("no_id"))
+        F.when(c("inner").isNull(), F.lit("no_braces"))
+        .when(c("product_id").isNull(), F.lit("no_id"))
         .when(F.coalesce(bad_number, F.lit(False)), F.lit("bad_number"))
         .when(F.coalesce(bad_ts, F.lit(False)), F.lit("bad_timestamp"))
     )
-    return base.withColumn("m", m).select(
-        "file",
-        "line_no",
-        get("product_id").alias("product_id"),
-        get("name").alias("name"),
-        get("description").alias("description"),
-        get("brand").alias("brand"),
-        get("category").alias("category"),
-        amount.alias("price_amount"),
-        F.try_element_at(pm, F.lit("currency")).alias("price_currency"),
-        avail.alias("stock_available"),
-        reserved.alias("stock_reserved"),
-        kv.list_items(get("tags")).alias("tags"),
-        created.alias("created_at"),
-        updated.alias("updated_at"),
+    typed = step4.select(
+        c("file"),
+        c("line_no").cast("bigint").alias("line_no"),
+        "product_id",
+        "name",
+        "description",
+        "brand",
+        "category",
+        "price_amount",
+        "price_currency",
+        "stock_available",
+        "stock_reserved",
+        "tags",
+        "created_at",
+        "updated_at",
         reason.alias("reason"),
     )
+    return fenced(typed)
 
 
 def import_catalog(lines: DataFrame) -> DataFrame:
