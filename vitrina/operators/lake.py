@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import json as J
 
+# The declared product record: the shape the Avro lake stores.
+PRODUCT_RECORD_DDL = (
+    "product_id string, name string, description string, price struct<amount: double, currency: string>, "
+    "category string, brand string, stock struct<available: int, reserved: int>, sku string, "
+    "tags array<string>, images array<struct<url: string, alt: string>>, specifications map<string, string>, "
+    "created_at string, updated_at string, index string, store_id string"
+)
+
 TOP_FIELDS = ["product_id", "name", "brand", "category", "updated_at"]
 
 # Lake times: an ISO date-time that ends in Z or an offset.

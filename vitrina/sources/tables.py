@@ -34,12 +34,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a file stream, each new file a new arrival."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """The same table read as a file stream, each new file a new arrival.
+
+    A table may be one Parquet file or a folder of them; a file stream
+    watches a folder, so a single-file table is watched through its
+    folder with a file-name filter."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def read_topic(spark: SparkSession, topic: str, options: dict[str, str], starting_offsets: str = "earliest") -> DataFrame:
