@@ -92,7 +92,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole so that line numbers are exact; blocklist, lake
     and dump files are small, and many files read in parallel."""
-    files = spark.read.option("wholetext", "true").text(path).select(F.input_file_name().alias("file"), "value")
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
     lines = files.select(
         "file",
         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
@@ -102,7 +102,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per feed file: path, modified_at, content (the whole file)."""
-    return spark.read.option("wholetext", "true").text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("value").alias("content"),
