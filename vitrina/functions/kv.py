@@ -28,46 +28,69 @@ def strip_outer(col: Column, open_char: str, close_char: str) -> Column:
     return F.when(ok, col.substr(F.lit(2), F.length(col) - 2))
 
 
-def split_top_level(inner: Column) -> Column:
-    """Cut text at commas outside braces and brackets; keeps empty pieces."""
-    toks = F.regexp_extract_all(inner, F.lit(_TOKENS), F.lit(0))
-    init = F.struct(F.lit(0).alias("depth"), _empty().alias("pieces"), F.lit("").alias("cur"))
+def tokens(text: Column) -> Column:
+    """Runs of ordinary text and single commas or brackets."""
+    return F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0))
+
+
+def cut_top_level(toks: Column) -> Column:
+    """Pieces of a token array cut at commas outside braces and brackets;
+    empty pieces are kept.  ``toks`` should be a column reference.
+
+    A fold tracks the bracket depth and records only the positions of
+    top-level commas; the pieces are then cut with ``slice`` and
+    ``array_join``, so each character is copied once."""
+    init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("i"), F.array().cast("array<int>").alias("cuts"))
 
     def step(acc, t):
+        i = acc["i"] + 1
         cut = (t == F.lit(",")) & (acc["depth"] == 0)
         depth = (
             F.when(t.isin("{", "["), acc["depth"] + 1)
             .when(t.isin("}", "]"), F.greatest(acc["depth"] - 1, F.lit(0)))
             .otherwise(acc["depth"])
         )
-        return F.struct(
-            depth.alias("depth"),
-            F.when(cut, F.concat(acc["pieces"], F.array(acc["cur"]))).otherwise(acc["pieces"]).alias("pieces"),
-            F.when(cut, F.lit("")).otherwise(F.concat(acc["cur"], t)).alias("cur"),
+        cuts = F.when(cut, F.concat(acc["cuts"], F.array(i))).otherwise(acc["cuts"])
+        return F.struct(depth.alias("depth"), i.alias("i"), cuts.alias("cuts"))
+
+    def pieces(acc):
+        starts = F.concat(F.array(F.lit(0)), acc["cuts"])
+        return F.transform(
+            starts,
+            lambda s, k: F.array_join(
+                F.slice(toks, s + 1, F.coalesce(F.try_element_at(acc["cuts"], k + 1), F.size(toks) + 1) - s - 1), ""
+            ),
         )
 
-    return F.aggregate(toks, init, step, lambda acc: F.concat(acc["pieces"], F.array(acc["cur"])))
+    return F.aggregate(toks, init, step, pieces)
 
 
-def glue_pieces(pieces: Column) -> Column:
-    """Join each piece without ``=`` to the previous value with its comma;
-    a leading piece without ``=`` is dropped."""
+def member_starts(pieces: Column) -> Column:
+    """struct(pieces, starts): the 1-based positions of the pieces that hold
+    ``=``, where members start.  ``pieces`` should be a column reference."""
+    n = F.size(pieces)
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda j: F.instr(F.element_at(pieces, j), "=") > 0)
+    starts = F.when(n == 0, F.array().cast("array<int>")).otherwise(starts)
+    return F.struct(pieces.alias("pieces"), starts.alias("starts"))
 
-    def step(acc, p):
-        n = F.size(acc)
-        glued = F.concat(F.slice(acc, F.lit(1), n - 1), F.array(F.concat(F.element_at(acc, -1), F.lit(","), p)))
-        return F.when(F.instr(p, "=") > 0, F.concat(acc, F.array(p))).when(n == 0, acc).otherwise(glued)
 
-    return F.aggregate(pieces, _empty(), step)
+def glue_members(marked: Column) -> Column:
+    """Member texts: each starting piece joined by commas with the pieces up
+    to the next start, so a piece without ``=`` joins the value before it;
+    leading pieces without ``=`` are dropped."""
+    pieces, starts = marked["pieces"], marked["starts"]
+    n = F.size(pieces)
+    return F.transform(
+        starts,
+        lambda s, k: F.array_join(F.slice(pieces, s, F.coalesce(F.try_element_at(starts, k + 2), n + 1) - s), ","),
+    )
 
 
-def member_pairs(inner: Column) -> Column:
-    """Array of struct(name, value, pos) for the inside of one ``{...}`` text.
-    Names and values are trimmed and an empty value is null; repeated names
-    are all kept (see ``last_wins``)."""
-    pieces = glue_pieces(split_top_level(inner))
+def to_pairs(members: Column) -> Column:
+    """struct(name, value, pos) per member text: split at the first ``=``,
+    both sides trimmed, an empty value null."""
     return F.transform(
-        pieces,
+        members,
         lambda p, i: F.struct(
             trim_control(F.substring_index(p, "=", 1)).alias("name"),
             blank_to_null(trim_control(p.substr(F.instr(p, "=") + 1, F.length(p)))).alias("value"),
@@ -89,28 +112,46 @@ def pairs_to_map(pairs: Column) -> Column:
     return F.map_from_arrays(F.transform(pairs, lambda m: m["name"]), F.transform(pairs, lambda m: m["value"]))
 
 
-def with_members(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: the last-wins members of the ``{...}`` inside held in ``source``.
+def _staged(df: DataFrame, target: str, first: Column, *steps) -> DataFrame:
+    """Add ``target`` by applying ``steps`` one column at a time.
 
-    The parse is materialised as its own column before it is filtered, so
-    the optimizer keeps one copy of the fold per row instead of inlining it
-    at every use."""
-    tmp = f"_{target}_pairs"
-    return df.withColumn(tmp, member_pairs(F.col(source))).withColumn(target, last_wins(F.col(tmp))).drop(tmp)
+    Every intermediate array is its own column, so a step that reads its
+    input several times (inside lambdas) reads a computed value instead of
+    recomputing the step before it."""
+    names = [f"_{target}_{i}" for i in range(len(steps))]
+    df = df.withColumn(names[0], first)
+    for i, step in enumerate(steps):
+        out = target if i == len(steps) - 1 else names[i + 1]
+        df = df.withColumn(out, step(F.col(names[i])))
+    return df.drop(*names)
+
+
+def with_members(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the last-wins members (name, value, pos) of the
+    ``{...}`` inside held in ``source``."""
+    return _staged(df, target, tokens(F.col(source)), cut_top_level, member_starts, glue_members, to_pairs, last_wins)
 
 
 def with_kv_map(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: map of member name to raw value text of ``source``."""
-    tmp = f"_{target}_members"
-    return with_members(df, source, tmp).withColumn(target, pairs_to_map(F.col(tmp))).drop(tmp)
+    return _staged(
+        df, target, tokens(F.col(source)), cut_top_level, member_starts, glue_members, to_pairs, last_wins, pairs_to_map
+    )
+
+
+def with_list_items(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: items of a ``[a, b]`` text split at top-level commas and
+    trimmed; ``[]``, a missing value or a non-list give an empty list."""
+    inner = trim_control(strip_outer(F.col(source), "[", "]"))
+    inner_col = f"_{target}_inner"
+    df = df.withColumn(inner_col, inner)
 
+    def items(pieces):
+        trimmed = F.transform(pieces, lambda x: trim_control(x))
+        empty = F.col(inner_col).isNull() | (F.col(inner_col) == F.lit(""))
+        return F.when(empty, _empty()).otherwise(trimmed)
 
-def list_items(text: Column) -> Column:
-    """Items of a ``[a, b]`` text split at top-level commas and trimmed;
-    ``[]``, a missing value or a non-list give an empty list."""
-    inner = trim_control(strip_outer(text, "[", "]"))
-    items = F.transform(split_top_level(inner), lambda x: trim_control(x))
-    return F.when(inner.isNull() | (inner == F.lit("")), _empty()).otherwise(items)
+    return _staged(df, target, tokens(F.col(inner_col)), cut_top_level, items).drop(inner_col)
 
 
 # ---------------------------------------------------------------- writing

@@ -36,7 +36,7 @@ def _inner(lines: DataFrame) -> DataFrame:
 
 def catalog_dump_parse(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no, member name) with the raw value text."""
-    parsed = kv.with_members(_inner(lines).where(F.col("inner").isNotNull()), "inner", "members")
+    parsed = fenced(kv.with_members(_inner(lines).where(F.col("inner").isNotNull()), "inner", "members"))
     return parsed.select("file", "line_no", F.explode("members").alias("m")).select(
         "file", "line_no", F.col("m.name").alias("name"), F.col("m.value").alias("value")
     )
@@ -68,7 +68,7 @@ def type_dump_lines(lines: DataFrame) -> DataFrame:
         kv.strip_outer(_get("m", "price"), "{", "}").alias("price_"),
         kv.strip_outer(_get("m", "stock"), "{", "}").alias("stock_"),
     )
-    step3 = kv.with_kv_map(kv.with_kv_map(step2, "price_", "pm"), "stock_", "sm")
+    step3 = kv.with_list_items(kv.with_kv_map(kv.with_kv_map(step2, "price_", "pm"), "stock_", "sm"), "tags", "tags")
     step4 = step3.select(
         "file",
         "line_no",
@@ -86,7 +86,7 @@ def type_dump_lines(lines: DataFrame) -> DataFrame:
         _get("pm", "currency").alias("price_currency"),
         _number(_get("sm", "available"), _INTEGER, "int").alias("stock_available"),
         _number(_get("sm", "reserved"), _INTEGER, "int").alias("stock_reserved"),
-        kv.list_items(F.col("tags")).alias("tags"),
+        "tags",
         local_time(F.col("created_at")).alias("created_at"),
         local_time(F.col("updated_at")).alias("updated_at"),
     )
