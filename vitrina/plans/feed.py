@@ -90,3 +90,29 @@ def current_catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_republished_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate.approx_top_products(ingest.valid_records(_feed(spark, tables_dir)))
+
+
+def record_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape violations of every feed and blocklist record, and of the search
+    job's query-log, response and recommendation records derived from the
+    request and catalogue tables."""
+    from vitrina.operators import contracts, search
+    from vitrina.plans.catalog import catalog
+    from pyspark.sql import functions as F
+
+    cat = catalog(spark, tables_dir)
+    results = search.search_products(read_table(spark, tables_dir, "search_requests"), cat)
+
+    def as_records(df, topic):
+        return df.select(
+            F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("query_id").alias("offset"), "key", "value"
+        )
+
+    derived = (
+        as_records(search.query_log_records(results), "userQuery")
+        .unionByName(as_records(search.response_records(results), "response"))
+        .unionByName(as_records(search.recommendation_records(search.recommend(results, cat)), "recommendations"))
+    )
+    topics = ingest.dedup_records(_feed(spark, tables_dir)).unionByName(ingest.dedup_records(_blocks(spark, tables_dir)))
+    records = topics.select("topic", "partition", "offset", "key", "value").unionByName(derived)
+    return contracts.check_contract(records)
