@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina.operators import dump, ingest
 from vitrina.plans.feed import blocked
 from vitrina.sources.tables import read_table
+from vitrina.streaming.work import new_run_folder
 
 
 def _lines(spark, d):
@@ -35,3 +36,23 @@ def blocked_ids_in_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.export_lines(ingest.dedup_records(read_table(spark, tables_dir, "feed_records")))
+
+
+def write_catalog_table(catalog_rows: DataFrame, path: str) -> None:
+    """Write the typed catalogue as a Parquet table ordered by (file, line_no):
+    range-partitioned on the order key and sorted within each file part, so
+    readers can take the catalogue order without a global sort."""
+    (
+        catalog_rows.repartitionByRange("file", "line_no")
+        .sortWithinPartitions("file", "line_no")
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+
+
+def catalog_dump_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the dump into the typed catalogue table and return the table as
+    written; rejected lines are in ``catalog_dump_rejects``."""
+    path = f"{new_run_folder(spark, 'catalog')}/catalog"
+    write_catalog_table(catalog(spark, tables_dir), path)
+    return spark.read.parquet(path)
