@@ -1,7 +1,7 @@
 """JSON expressions that stay inside the JVM.
 
 Spark's JSON reader is lenient: it accepts single quotes, NaN and any text
-after the first value.  The feed contract is stricter, so an object is
+after the first value.  The feed's record rules are stricter, so an object is
 accepted only when it parses as the first element of a two-element array
 whose second element is a sentinel: trailing text, a missing bracket or an
 extra value all break that shape.
