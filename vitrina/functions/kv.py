@@ -157,8 +157,9 @@ def with_list_items(df: DataFrame, source: str, target: str) -> DataFrame:
 # ---------------------------------------------------------------- writing
 
 # JSON tokens: a string with escapes, a structural character, or a bare
-# literal (number, true, false, null).
-_JSON_TOKENS = r'"(?:[^"\\]|\\.)*"|[{}\[\]:,]|[^{}\[\]:,\s"]+'
+# literal (number, true, false, null).  Possessive runs keep the regex from
+# recursing once per character on long strings.
+_JSON_TOKENS = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]:,]|[^{}\[\]:,\s"]++'
 
 
 def json_to_kv(col: Column) -> Column:
