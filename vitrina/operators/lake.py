@@ -135,11 +135,19 @@ def lake_preview(lines: DataFrame, n: int = 20) -> DataFrame:
     return with_members(lake_records(lines), cols).drop("value").orderBy("path", "line_no").limit(n)
 
 
-def infer_lake_schema(lines: DataFrame):
-    """The schema Spark infers from all lake records, for the preview report."""
-    spark = lines.sparkSession
-    values = lake_records(lines).select("value")
-    return spark.read.json(values.rdd.map(lambda r: r[0])).schema
+def infer_lake_schema(lines: DataFrame) -> DataFrame:
+    """One row: the schema of all lake records merged by one aggregation
+    (each task merges its records' types, then the partial schemas merge),
+    the schema the preview reports."""
+    v = F.try_parse_json(F.col("value"))
+    return lake_records(lines).agg(F.schema_of_variant_agg(v).alias("schema"), F.count(F.lit(1)).alias("records"))
+
+
+def read_lake(spark, path: str, schema=None) -> DataFrame:
+    """The lake's JSON Lines files as a table, with a declared schema or, by
+    default, the schema Spark infers from all records."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.json(path)
 
 
 # White space for brand folding: Unicode separators and the ASCII/Latin-1 set.

@@ -39,15 +39,14 @@ def catalog_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_catalog_table(catalog_rows: DataFrame, path: str) -> None:
-    """Write the typed catalogue as a Parquet table ordered by (file, line_no):
-    range-partitioned on the order key and sorted within each file part, so
-    readers can take the catalogue order without a global sort."""
-    (
-        catalog_rows.repartitionByRange("file", "line_no")
-        .sortWithinPartitions("file", "line_no")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    """Write the typed catalogue as a Parquet table whose order is its
+    (file, line_no) columns; each part is sorted on them.
+
+    No range partitioning: sampling the input for range bounds would run
+    the whole parse twice, and a hash on the dump file would put a large
+    dump file in one task.  Readers that need the order sort on the key,
+    which the sorted parts make cheap."""
+    catalog_rows.sortWithinPartitions("file", "line_no").write.mode("overwrite").parquet(path)
 
 
 def catalog_dump_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
