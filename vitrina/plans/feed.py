@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrina.operators import gate, ingest
+from vitrina.operators import contracts, gate, ingest, search
 from vitrina.sources.tables import read_table
 
 
@@ -96,9 +97,7 @@ def record_contract_violations(spark: SparkSession, tables_dir: str) -> DataFram
     """Shape violations of every feed and blocklist record, and of the search
     job's query-log, response and recommendation records derived from the
     request and catalogue tables."""
-    from vitrina.operators import contracts, search
-    from vitrina.plans.catalog import catalog
-    from pyspark.sql import functions as F
+    from vitrina.plans.catalog import catalog  # the catalogue plan depends on this module
 
     cat = catalog(spark, tables_dir)
     results = search.search_products(read_table(spark, tables_dir, "search_requests"), cat)
