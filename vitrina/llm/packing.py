@@ -14,6 +14,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,14 +26,24 @@ from vitrina.llm.lineage import saved
 from vitrina.llm.numbering import numbered
 
 END_ID = 0
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
+#: Punctuation but for the apostrophe, which may start an ending such as 's.
+_MARKS = punctuation.replace("'", "")
+
+
+#: Byte-level tokenizers write bytes that aren't printable as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 
 
 class _WordIds(dict):
     """The ids of a white-space delimited word as little-endian 32-bit numbers.
 
     The tokenizer splits at white space before anything else, so the ids of a
-    text are those of its words, and common words are tokenized once."""
+    text are those of its words, and common words are tokenized once.  Where
+    the tokenizer also ignores case and parts letters from punctuation, new
+    words are put together from known ones, and plain words skip the steps that
+    would not change them."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -39,12 +51,30 @@ class _WordIds(dict):
         super().__init__()
         self.path = path
         self.tokenizer = Tokenizer.from_file(path)
+        self.parted = self.encoded("Wording,.") == self.encoded("wording") + self.encoded(",.")
+        self.parted &= all(self.encoded(word) == self.plain(word) for word in ("wording", "größer", "données"))
+
+    def encoded(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def plain(self, word: str) -> bytes:
+        """The ids of a word that is all small letters in their composed form."""
+        characters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(characters)], dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        value = self[word] = np.array(ids, dtype="<u4").tobytes()
+        letters = word.rstrip(_MARKS) if self.parted else ""
+        if letters != word and letters.isalpha():
+            value = self[letters] + self[word[len(letters) :]]
+        elif letters.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            value = self.plain(word)
+        elif letters.isascii() and letters.isalpha():
+            value = self[word.lower()]
+        else:
+            value = self.encoded(word)
+        self[word] = value
         return value
 
 
