@@ -34,7 +34,7 @@ def scores(spark, model, *texts):
 
 
 def test_swapped_groups_change_the_score_less(spark, labelled):
-    fair, plain = (fit_toxicity(labelled, fairness=f) for f in (10.0, 0.0))
+    fair, plain = (fit_toxicity(labelled, labelled, fairness=f) for f in (10.0, 0.0))
     gap = lambda model: abs(float.__sub__(*scores(spark, model, "w1 w2 muslim", "w1 w2 jewish")))
     assert gap(fair) < 0.2 * gap(plain)
     insult, clean = scores(spark, fair, "W1, you DIMWIT!", "w1 w2 muslim")
@@ -42,7 +42,7 @@ def test_swapped_groups_change_the_score_less(spark, labelled):
 
 
 def test_odd_texts_and_columns(spark, labelled):
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(labelled, labelled)
     null, empty, long, short = scores(spark, model, None, "", "w1 " * 100_000 + "dimwit", "w1 dimwit")
     assert null == empty and long == short
     kept = drop_toxic(labelled, model)
@@ -52,14 +52,14 @@ def test_odd_texts_and_columns(spark, labelled):
 
 def test_without_rows_or_with_one_label(spark, labelled):
     for rows in (labelled.limit(0), labelled.where("toxic = 0")):
-        assert scores(spark, fit_toxicity(rows), "dimwit")[0] < 0.1
+        assert scores(spark, fit_toxicity(rows, rows), "dimwit")[0] < 0.1
 
 
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_toxicity(rows.where(~held))
+    model = fit_toxicity(rows, rows.where(~held))
     found = score_toxicity(rows.where(held), model).select("row.toxic", "score").toPandas()
     assert (found.score[found.toxic == 1] >= 0.3).mean() > 0.85
     assert (found.score[found.toxic == 0] >= 0.3).mean() < 0.02

@@ -74,8 +74,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def fitted_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of the labelled documents that aren't held out."""
-    labels = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,11 +41,12 @@ _SWAP = {term: line[(k + 1) % len(line)] for line in IDENTITY_TERMS for k, term
 _WORD = re.compile(r"\w+")
 _PREFIXES = (3, 4, 5, 6)
 _CACHED_WORDS = 300_000
+_FEATURE_BITS = 23
 
 
 def _features(word: str) -> tuple[int, ...]:
     starts = [f"{word[:n]}*" for n in _PREFIXES if len(word) > n]
-    return tuple(xxhash.xxh3_64_intdigest(x) >> 33 for x in (word, *starts))
+    return tuple(xxhash.xxh3_64_intdigest(x) >> 64 - _FEATURE_BITS for x in (word, *starts))
 
 
 def _feature_sets(texts: Iterable[str | None]) -> Iterable[tuple[bytes, bytes | None]]:
@@ -98,14 +99,15 @@ class _Rows:
 
 def _choose(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
     """The features that tell most about the label, by the likelihood ratio of their counts."""
-    count = lambda chosen: dict(zip(*(x.tolist() for x in np.unique(np.concatenate(chosen), return_counts=True)))) if chosen else {}
-    with_it = count([s for s, t in zip(sets, toxic) if t])
-    all_ = count(sets)
-    features = np.array([f for f, n in all_.items() if n >= 2], np.int32)
+    with_it, all_ = np.zeros((2, 2**_FEATURE_BITS), np.int32)
+    for features, is_toxic in zip(sets, toxic):
+        all_[features] += 1
+        if is_toxic:
+            with_it[features] += 1
+    features = np.flatnonzero(all_ >= 2).astype(np.int32)
     if not len(features):
         return features
-    n = np.array([all_[f] for f in features.tolist()], float)
-    k = np.array([with_it.get(f, 0) for f in features.tolist()], float)
+    n, k = all_[features].astype(float), with_it[features].astype(float)
     rate, share = toxic.mean(), (k + 0.1) / (n + 0.2)
     gain = k * np.log(share / rate) + (n - k) * np.log((1 - share) / (1 - rate))
     order = np.argsort(-gain, kind="stable")[:most]
@@ -114,20 +116,23 @@ def _choose(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     sample: int = 20_000,
     features: int = 3_000,
     fairness: float = 1.0,
     ridge: float = 2e-5,
     steps: int = 1_000,
 ) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1) of at most ``sample`` rows, chosen by the hash of ``doc_id``.
-
-    ``fairness`` weighs the squared score change under swapped groups.  Rows
-    without a label are left out.  With no rows, or one label only, every score
-    is that label's share."""
-    rows = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    """Fit on the texts of ``docs`` that ``labels`` marks as toxic (1) or not (0).
+
+    At most ``sample`` labels are used, chosen by the hash of ``doc_id``, so the
+    texts meet them without a shuffle.  ``fairness`` weighs the squared score
+    change under swapped groups.  Rows without label or id are left out.  With no
+    rows, or one label only, every score is that label's share."""
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     read = add_columns(rows, ["text"], _feature_sets, {"own": "binary", "swapped": "binary"})
     read = read.select("doc_id", "toxic", "own", "swapped").toPandas().sort_values("doc_id", kind="stable")
     toxic = read["toxic"].to_numpy(float)
