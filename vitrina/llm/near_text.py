@@ -119,12 +119,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     known = rows.where("doc_id is not null")
     first = saved(known.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("entries").alias("entries")))
 
-    keyed = first.where(F.size("entries") > 0).select(F.struct("id", "copy").alias("text"), F.explode(_group_keys()).alias("key"))
+    # A text with a partner shares at least so many entries, which leaves few texts to form all groups.
+    single = first.select("copy", F.explode(F.transform("entries", lambda e, k: F.xxhash64(e, k))).alias("key"))
+    common = single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    sharing = join_hot(single, "key", common).groupBy("copy").agg(F.count("*").alias("n")).where(F.col("n") >= _LEAST_SHARED)
+    sharing = saved(first.join(sharing.drop("n"), "copy"))
+    keyed = sharing.select(F.struct("id", "copy").alias("text"), F.explode(_group_keys()).alias("key"))
     groups = keyed.groupBy("key").agg(F.min("text").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = join_hot(keyed, "key", groups).where("text <> other").select("text.*", F.col("other").alias("other")).distinct()
-    other = first.select(F.struct("id", "copy").alias("other"), F.col("entries").alias("other_entries"))
+    other = sharing.select(F.struct("id", "copy").alias("other"), F.col("entries").alias("other_entries"))
     shared = F.size(F.filter(F.zip_with("entries", "other_entries", lambda a, b: a == b), lambda equal: equal))
-    pairs = pairs.join(first, ["id", "copy"]).join(other, "other").where(shared >= _LEAST_SHARED)
+    pairs = pairs.join(sharing, ["id", "copy"]).join(other, "other").where(shared >= _LEAST_SHARED)
     pairs = saved(pairs.select("id", "copy", "other.id", "other.copy").toDF("id", "copy", "other_id", "other_copy"))
 
     texts = docs.select(F.col("doc_id").alias("id"), same, "text")
