@@ -40,7 +40,7 @@ IDENTITY_TERMS = (
 _SWAP = {term: line[(k + 1) % len(line)] for line in IDENTITY_TERMS for k, term in enumerate(line)}
 _WORD = re.compile(r"\w+")
 _PREFIXES = (3, 4, 5, 6)
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 _FEATURE_BITS = 23
 
 
@@ -84,12 +84,16 @@ class _Rows:
     """Binary rows over the chosen features, for products with weights."""
 
     def __init__(self, sets: list[np.ndarray], features: np.ndarray):
-        at = [np.searchsorted(features, s) for s in sets]
-        kept = [a[(a < len(features)) & (features[np.minimum(a, len(features) - 1)] == s)] for a, s in zip(at, sets)]
+        kept = [self._places(s, features) for s in sets]
         self.n, self.width = len(sets), len(features)
         self.row = np.repeat(np.arange(self.n), [len(k) for k in kept])
         self.column = np.concatenate(kept) if kept else np.empty(0, int)
 
+    @staticmethod
+    def _places(own: np.ndarray, features: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(features, own)
+        return at[features[np.minimum(at, len(features) - 1)] == own]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.n)
 

@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 class _WordHashes(dict):
