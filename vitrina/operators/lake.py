@@ -109,7 +109,7 @@ def lake_rewritten_records(lines: DataFrame) -> DataFrame:
     """Values held by more than one line, with where they first appear."""
     nonblank = lines.where(F.trim(F.col("value")) != "")
     return (
-        nonblank.groupBy("value")
+        nonblank.groupBy(F.sha2("value", 256).alias("value"))
         .agg(
             F.min(F.struct("path", "line_no")).alias("first"),
             F.count(F.lit(1)).alias("copies"),

@@ -87,6 +87,19 @@ def write_topic(records: DataFrame, topic: str, options: dict[str, str]) -> None
     )
 
 
+def write_topic_files(records: DataFrame, topic: str, folder: str) -> None:
+    """Publish key/value records to a folder that stands for a message bus, one subfolder per topic.
+
+    A write that fails leaves no record behind, as Spark commits its files together."""
+    keyed = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    keyed.write.mode("append").parquet(f"{folder}/topic={topic}")
+
+
+def read_topic_files(spark: SparkSession, topic: str, folder: str) -> DataFrame:
+    """The key and value of all records published to a topic's folder."""
+    return spark.read.schema("key string, value string").parquet(f"{folder}/topic={topic}")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every text file under ``path``: file, line_no (from 1), line.
 
@@ -95,7 +108,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
     lines = files.select(
         "file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"),
     )
     return lines.select("file", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", r"\r$", "").alias("line"))
 
