@@ -9,7 +9,7 @@ extra value all break that shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT = {
@@ -67,3 +67,30 @@ def array_elements(col: Column) -> Column:
     """Elements of a JSON array as text: objects and arrays as compact JSON."""
     return F.from_json(col, "array<string>", STRICT)
 
+
+
+def with_variant(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the JSON text of ``source`` as a variant, null when it isn't JSON.
+
+    A repeated member keeps its last value, as in ``members_as_text``.  The
+    session setting for that is read when the column is made, so it is put back
+    at once."""
+    conf, key = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return df.select("*", F.try_parse_json(source).alias(target))
+    finally:
+        conf.set(key, before)
+
+
+def string_at(variant: str, path: str) -> Column:
+    """The string at a path of a variant, null when there is another type."""
+    found = F.try_variant_get(variant, path, "variant")
+    return F.when(F.schema_of_variant(found) == F.lit("STRING"), F.try_variant_get(variant, path, "string"))
+
+
+def number_at(variant: str, path: str) -> Column:
+    """The number at a path of a variant as a double, null when there is another type."""
+    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.try_variant_get(variant, path, "double"))

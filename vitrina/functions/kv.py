@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import blank_to_null, trim_control
 
-_TOKENS = r"[^,{}\[\]]+|[,{}\[\]]"
+# Brackets that close again, nested at most once: nothing in them is at the top level.
+_CLOSED = r"[{\[](?:[^{}\[\]]++|[{\[][^{}\[\]]*+[}\]])*+[}\]]"
+_TOKENS = rf"[^,{{}}\[\]]+|{_CLOSED}|[,{{}}\[\]]"
 
 
 def _empty() -> Column:
@@ -29,7 +31,7 @@ def strip_outer(col: Column, open_char: str, close_char: str) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Runs of ordinary text and single commas or brackets."""
+    """Runs of ordinary text, closed brackets with their content, and single commas or brackets."""
     return F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0))
 
 

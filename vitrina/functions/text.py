@@ -6,18 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, the set that Java's String.trim() removes.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def trim_control(col: Column) -> Column:
     """Trim U+0000..U+0020 from both ends; Spark's trim() only strips spaces."""
-    return F.regexp_replace(col, F.lit(_CONTROL_EDGES), F.lit(""))
+    return F.btrim(col, F.lit(_CONTROL))
 
 
 def blank_to_null(col: Column) -> Column:
     return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(col)
-
-
-def contains_ci(haystack: Column, needle: Column) -> Column:
-    """Literal, case-insensitive substring test; % and _ are ordinary characters."""
-    return F.coalesce(F.contains(F.lower(haystack), F.lower(needle)), F.lit(False))

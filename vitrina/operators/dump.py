@@ -24,7 +24,8 @@ _INTEGER = r"^[+-]?\d+$"
 
 
 def _inner(lines: DataFrame) -> DataFrame:
-    t = trim_control(F.col("line"))
+    lines = lines.select("file", "line_no", trim_control(F.col("line")).alias("trimmed"))
+    t = F.col("trimmed")
     braced = t.startswith("{") & t.endswith("}") & (F.length(t) >= 2)
     return lines.select(
         "file",
