@@ -139,8 +139,8 @@ def infer_lake_schema(lines: DataFrame) -> DataFrame:
     """One row: the schema of all lake records merged by one aggregation
     (each task merges its records' types, then the partial schemas merge),
     the schema the preview reports."""
-    v = F.try_parse_json(F.col("value"))
-    return lake_records(lines).agg(F.schema_of_variant_agg(v).alias("schema"), F.count(F.lit(1)).alias("records"))
+    records = J.with_variant(lake_records(lines), "value", "v")
+    return records.agg(F.schema_of_variant_agg("v").alias("schema"), F.count(F.lit(1)).alias("records"))
 
 
 def read_lake(spark, path: str, schema=None) -> DataFrame:

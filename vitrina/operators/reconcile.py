@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import json as J
@@ -34,6 +34,31 @@ def stock_value(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_changes(allowed: DataFrame) -> DataFrame:
+    """What each day's records changed in the catalogue snapshot.
+
+    A day's last record of a product meets the product's last record of the day
+    before that it was published on, so no snapshot has to be kept, and a
+    product has at most one row per day however often it is published."""
+    last = F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value")
+    daily = allowed.groupBy("product_id", F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())).alias("batch_date")).agg(last)
+    v = J.with_variant(daily, "value", "v")
+    currency = F.upper(trim_control(J.string_at("v", "$.price.currency")))
+    state = v.select(
+        "product_id",
+        "batch_date",
+        F.struct(J.number_at("v", "$.price.amount"), currency).alias("price"),
+        F.struct(J.number_at("v", "$.stock.available"), J.number_at("v", "$.stock.reserved")).alias("stock"),
+    )
+    days = Window.partitionBy("product_id").orderBy("batch_date")
+    earlier = state.select("*", *(F.lag(c).over(days).alias(f"old_{c}") for c in ("price", "stock")))
+    known = F.col("old_price").isNotNull()
+    price, stock = (known & ~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in ("price", "stock"))
+    counts = {"inserted": ~known, "updated": known, "price_changed": price, "stock_changed": stock, "changed": price | stock}
+    batches = earlier.groupBy("batch_date").agg(*(F.count_if(c).alias(name) for name, c in counts.items()))
+    return batches.withColumn("products", F.sum("inserted").over(Window.orderBy("batch_date")))
+
+
 def blocked_in_lake(lines: DataFrame, index: DataFrame, blocked: DataFrame) -> DataFrame:
     """Lake records whose product was blocked at or before the record's time.
 

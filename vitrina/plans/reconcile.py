@@ -13,6 +13,10 @@ def stock_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.stock_value(feed.current_catalog_snapshot(spark, tables_dir))
 
 
+def snapshot_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.snapshot_changes(feed.allowed_records(spark, tables_dir))
+
+
 def blocked_products_reaching_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, index = (read_table(spark, tables_dir, name) for name in ("lake_lines", "lake_index"))
     return reconcile.blocked_in_lake(lines, index, feed.blocked(spark, tables_dir))
