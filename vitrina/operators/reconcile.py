@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import json as J
@@ -34,24 +34,32 @@ def stock_value(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(allowed: DataFrame) -> DataFrame:
-    """What each day's records changed in the catalogue snapshot.
+def utc_day(timestamp: str) -> Column:
+    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))
 
-    A day's last record of a product meets the product's last record of the day
-    before that it was published on, so no snapshot has to be kept, and a
-    product has at most one row per day however often it is published."""
+
+def daily_states(allowed: DataFrame) -> DataFrame:
+    """Price and stock in each product's last record of each UTC day."""
     last = F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value")
-    daily = allowed.groupBy("product_id", F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())).alias("batch_date")).agg(last)
+    daily = allowed.groupBy("product_id", utc_day("timestamp").alias("batch_date")).agg(last)
     v = J.with_variant(daily, "value", "v")
     currency = F.upper(trim_control(J.string_at("v", "$.price.currency")))
-    state = v.select(
+    available, reserved = (J.number_at("v", f"$.stock.{name}").alias(name) for name in ("available", "reserved"))
+    return v.select(
         "product_id",
+        F.struct(J.number_at("v", "$.price.amount").alias("amount"), currency.alias("currency")).alias("price"),
+        F.struct(available, reserved).alias("stock"),
         "batch_date",
-        F.struct(J.number_at("v", "$.price.amount"), currency).alias("price"),
-        F.struct(J.number_at("v", "$.stock.available"), J.number_at("v", "$.stock.reserved")).alias("stock"),
     )
+
+
+def snapshot_changes(states: DataFrame) -> DataFrame:
+    """What each day's states changed in the catalogue snapshot.
+
+    A product's state meets that of the day before on which it was published.
+    It has at most one per day however often it is published."""
     days = Window.partitionBy("product_id").orderBy("batch_date")
-    earlier = state.select("*", *(F.lag(c).over(days).alias(f"old_{c}") for c in ("price", "stock")))
+    earlier = states.select("*", *(F.lag(c).over(days).alias(f"old_{c}") for c in ("price", "stock")))
     known = F.col("old_price").isNotNull()
     price, stock = (known & ~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in ("price", "stock"))
     counts = {"inserted": ~known, "updated": known, "price_changed": price, "stock_changed": stock, "changed": price | stock}

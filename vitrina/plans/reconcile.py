@@ -3,18 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina.operators import lag, reconcile
 from vitrina.plans import catalog, feed, lake
 from vitrina.sources.tables import read_table
+from vitrina.streaming.work import new_run_folder
 
 
 def stock_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.stock_value(feed.current_catalog_snapshot(spark, tables_dir))
 
 
-def snapshot_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile.snapshot_changes(feed.allowed_records(spark, tables_dir))
+def merge_days(allowed: DataFrame, table: str) -> DataFrame:
+    """Merge each day's records into the snapshot table, and return the table.
+
+    The table keeps a product's state of every day it was published on, in one
+    partition per day; the newest state is the current one.  Days before the
+    table's last one are complete and left alone.  The last one may have been
+    written before it was over, so it is replaced.  A merge that is stopped and
+    run again therefore counts no day twice."""
+    states = reconcile.daily_states(allowed)
+    states.where(F.lit(False)).write.mode("append").partitionBy("batch_date").parquet(table)
+    stored = allowed.sparkSession.read.schema(states.schema)
+    merged = sorted(day for (day,) in stored.parquet(table).select("batch_date").distinct().collect())
+    open_days = reconcile.daily_states(allowed.where(~reconcile.utc_day("timestamp").isin(merged[:-1])))
+    (
+        open_days.hint("rebalance", F.col("batch_date"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_date")
+        .parquet(table)
+    )
+    return stored.parquet(table)
+
+
+def snapshot_merge_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the allowed records into the snapshot table day by day and report what each day changed.
+
+    ``table`` is the path of a snapshot table to go on with; without it a new one is made."""
+    table = table or f"{new_run_folder(spark, 'snapshot')}/states"
+    return reconcile.snapshot_changes(merge_days(feed.allowed_records(spark, tables_dir), table))
 
 
 def blocked_products_reaching_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
