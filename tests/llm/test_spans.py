@@ -88,6 +88,19 @@ def test_checksums_and_context():
     assert with_word > without
 
 
+@pytest.mark.parametrize(
+    "text, accounts",
+    [
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", [(0, 27)]),
+        ("DE89370400440532013000 12 EUR", [(0, 22)]),
+        ("DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32", [(0, 27), (28, 55)]),
+        ("REF0 AB12 GB82 WEST 1234 5698 7654 32 EUR", [(10, 37)]),
+    ],
+)
+def test_accounts_end_before_other_capitals_and_numbers(text, accounts):
+    assert spans(private_data_in(text), "account") == [("account", *a) for a in accounts]
+
+
 def test_long_texts_take_linear_time():
     for piece in ("a", "1", "a.", "1.", "+1", "password ", "x=", "@", "'", 'k="'):
         text = piece * (400_000 // len(piece))

@@ -22,7 +22,19 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Looks ahead only, so that an account is also found within the run of a failed one.
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+_LEAST_ACCOUNT = 15
+_ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _CARD_NUMBER = re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")
 _PHONE_NUMBER = re.compile(r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])")
 
@@ -68,6 +80,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Accounts end where their country's length says, or else with the run of capitals and digits.
+
+    Where the length isn't known, each end of a word in the run is tried."""
+    free = 0
+    for m in _ACCOUNT.finditer(text):
+        if m.start() < free:
+            continue
+        length = _ACCOUNT_LENGTHS.get(m[1][:2])
+        tries = [(word.end(), m[1][: word.end()].replace(" ", "")) for word in re.finditer("[A-Z0-9]+", m[1])]
+        tries = [t for t in tries if len(t[1]) >= _LEAST_ACCOUNT and (length in (None, len(t[1])) or t[0] == len(m[1]))]
+        for end, account in sorted(tries, key=lambda t: (len(t[1]) != length, -t[0])):
+            if mod97(account):
+                free = m.start() + end
+                yield m.start(), free
+                break
+
+
 def _score(text: str, kind: str, start: int, score: float) -> float:
     before = set(re.findall("[a-z]+", text[max(0, start - _CONTEXT) : start].lower()))
     if not before.isdisjoint(_FOR.get(kind, "").split()):
@@ -95,12 +125,12 @@ def private_data_in(text: str) -> list[dict]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 spans.append(("phone", *m.span(), _score(text, "phone", m.start(), 0.6)))
-    more = [("account", "account", m, 0.8) for m in _ACCOUNT.finditer(text) if mod97(m[0].replace(" ", ""))]
+    more = [("account", "account", span, 0.8) for span in _accounts(text)]
     if any(len(d) > 19 for _, d in runs):
-        more += [("card_number", "card", m, 0.7) for m in _CARD_NUMBER.finditer(text) if luhn(m[0])]
+        more += [("card_number", "card", m.span(), 0.7) for m in _CARD_NUMBER.finditer(text) if luhn(m[0])]
     if "+" in text:
-        more += [("phone_number", "phone", m, 0.6) for m in _PHONE_NUMBER.finditer(text)]
-    scored = [(kind, *m.span(), _score(text, context, m.start(), score)) for kind, context, m, score in more]
+        more += [("phone_number", "phone", m.span(), 0.6) for m in _PHONE_NUMBER.finditer(text)]
+    scored = [(kind, *span, _score(text, context, span[0], score)) for kind, context, span, score in more]
     return ordered(spans + apart((s for s in scored if s[3] >= _LEAST_SCORE), spans), KINDS)
 
 
