@@ -35,7 +35,8 @@ _ACCOUNT_LENGTHS = {
     }.items()
     for country in countries.split()
 }
-_CARD_NUMBER = re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")
+#: First digits of the payment card issuers.
+_ISSUER = re.compile("2[2-7]|[3-6]|8[12]|9792")
 _PHONE_NUMBER = re.compile(r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])")
 
 #: Words that speak for or against a kind when they stand just before it.
@@ -98,6 +99,30 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
                 break
 
 
+def _cards_within(run: str) -> Iterator[tuple[int, int]]:
+    """Card numbers that stand beside other numbers, such as a date of expiry, in a run of digits.
+
+    A number of 13 to 19 digits is whole groups of the run.  Where it is several,
+    it starts as an issuer's cards do, and all but the last have four digits or
+    more, as on cards; any table of small numbers would hold some otherwise."""
+    groups = [m.span() for m in re.finditer("[0-9]+", run)]
+    free = 0
+    for k, (start, _) in enumerate(groups):
+        if start < free:
+            continue
+        digits = ""
+        for first, end in groups[k:]:
+            if len(digits) + end - first > 19:
+                break
+            digits += run[first:end]
+            if len(digits) >= 13 and (first == start or _ISSUER.match(digits)) and luhn(digits):
+                free = end
+                yield start, end
+                break
+            if end - first < 4:
+                break
+
+
 def _score(text: str, kind: str, start: int, score: float) -> float:
     before = set(re.findall("[a-z]+", text[max(0, start - _CONTEXT) : start].lower()))
     if not before.isdisjoint(_FOR.get(kind, "").split()):
@@ -120,14 +145,16 @@ def private_data_in(text: str) -> list[dict]:
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m.groups()):
             spans.append(("ip", *m.span(), _score(text, "ip", m.start(), 0.6)))
     runs = [(m, _digits(m[0])) for m in _CARD.finditer(text) if m.end() - m.start() >= 12]
-    spans += [("card", *m.span(), _score(text, "card", m.start(), 0.8)) for m, d in runs if 12 <= len(d) <= 19 and luhn(d)]
+    cards = {m.start() for m, d in runs if 12 <= len(d) <= 19 and luhn(d)}
+    spans += [("card", *m.span(), _score(text, "card", m.start(), 0.8)) for m, _ in runs if m.start() in cards]
     if "+" in text:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 spans.append(("phone", *m.span(), _score(text, "phone", m.start(), 0.6)))
     more = [("account", "account", span, 0.8) for span in _accounts(text)]
-    if any(len(d) > 19 for _, d in runs):
-        more += [("card_number", "card", m.span(), 0.7) for m in _CARD_NUMBER.finditer(text) if luhn(m[0])]
+    for m, d in runs:
+        if len(d) > 13 and m.start() not in cards:
+            more += [("card_number", "card", (m.start() + a, m.start() + b), 0.7) for a, b in _cards_within(m[0])]
     if "+" in text:
         more += [("phone_number", "phone", m.span(), 0.6) for m in _PHONE_NUMBER.finditer(text)]
     scored = [(kind, *span, _score(text, context, span[0], score)) for kind, context, span, score in more]
