@@ -73,6 +73,17 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
         assert found[i] == first.setdefault(g, i)
 
 
+def test_pairs_within_a_large_template_family(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**7)}" for _ in range(n)]
+    template = words(170)
+    docs = [(i, " ".join(template + words(30))) for i in range(600)]
+    for i in range(0, 600, 5):
+        docs.append((1000 + i, " ".join(docs[i][1].split()[:185] + words(15))))
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {i: i % 1000 for i, _ in docs}
+
+
 def test_odd_rows(spark):
     long = "a b c d e f g " * 30_000
     docs = [(5, "x"), (6, "x"), (6, "x"), (7, "x "), (8, ""), (9, ""), (10, None), (11, None), (None, "x"), (12, long), (13, long + "z"), (14, "y")]

@@ -7,14 +7,20 @@ between them and not only by the runs they share.  Texts that share sketch
 entries become candidates, and a banded alignment of their runs confirms them.
 
 Copies cost little: equal texts are one text from the start, and within a group
-that shares an entry each text is compared with the group's first one only.
-Groups are also formed by several entries at once, where first and other texts
+that shares an entry each text is compared with the group's shortest one only.
+Groups are also formed by several entries at once, where shortest and other texts
 are closer, so a chain of similar texts holds together however large it grows.
+
+Texts made from one template may all fail against the shortest, though some of
+them are alike.  What tells them apart is the runs that none of the texts they
+were compared with has, so groups with a failed text form again by those runs,
+until no text that failed shares such a run's group with another.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +39,8 @@ _KEPT = 2
 _LEAST_SHARED = 4
 #: How many neighbouring entries make up a group's key.
 _KEY_ENTRIES = (1, 3, 5)
+#: Of texts that are alike, a fifth or more of the runs left over by a common template are the same.
+_REST_SEEDS = mix(np.arange(101, 133, dtype=np.uint64))[:, None]
 _CACHED_TEXTS = 32
 
 
@@ -89,19 +97,57 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (len(a) + len(b) - common)
 
 
-def _confirm(least: float):
-    def run(texts, others):
+def _compare(least: float):
+    """Similarity of two texts, and what the other one leaves of the first one's ``rest``, at first all its runs."""
+
+    def run(texts, others, rests):
         known: dict[str, np.ndarray] = {}
-        for text, other in zip(texts, others):
+        for text, other, rest in zip(texts, others, rests):
             if other not in known:
                 if len(known) >= _CACHED_TEXTS:
                     known.clear()
                 known[other] = labelled_runs(other)
-            yield (aligned_similarity(labelled_runs(text), known[other], least),)
+            runs = labelled_runs(text)
+            rest = runs if rest is None else np.array(rest, np.int64).view(np.uint64)
+            left = np.setdiff1d(rest, known[other], assume_unique=True)
+            yield aligned_similarity(runs, known[other], least), left.view(np.int64).tolist()
 
     return run
 
 
+def _rest_keys(rests):
+    """The smallest run in each of 32 seeded orders."""
+    for rest in rests:
+        runs = np.array(rest, np.int64).view(np.uint64)
+        yield (mix(runs ^ _REST_SEEDS).min(axis=1).view(np.int64).tolist() if len(runs) else [],)
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """For each ``text`` in ``pairs``: the others that it is ``like``, whether it ``failed`` against any, and its ``rest``."""
+    others = texts.select(F.col("id").alias("other_id"), F.col("copy").alias("other_copy"), F.col("words").alias("other_words"))
+    pairs = pairs.select("text", "rest", "text.id", "text.copy", F.col("other.id").alias("other_id"), F.col("other.copy").alias("other_copy"))
+    read = pairs.join(texts, ["id", "copy"]).join(others, ["other_id", "other_copy"])
+    read = read.select("text", "other_copy", "words", "other_words", "rest")
+    read = add_columns(read, ["words", "other_words", "rest"], _compare(similarity), {"alike": "double", "left": "array<long>"})
+    return saved(
+        read.groupBy("text").agg(
+            F.collect_list(F.when(F.col("alike") >= similarity, F.col("other_copy"))).alias("like"),
+            F.max(F.col("alike") < similarity).alias("failed"),
+            F.reduce(F.collect_list("left"), F.lit(None).cast("array<long>"), lambda a, b: F.coalesce(F.array_intersect(a, b), b)).alias("rest"),
+        )
+    )
+
+
+def _regrouped(compared: DataFrame) -> DataFrame:
+    """Pairs of texts with the shortest one that shares a run left over, where any text of the group failed before."""
+    keyed = add_columns(compared.select("text", "failed", "rest"), ["rest"], _rest_keys, {"keys": "array<long>"})
+    keyed = keyed.select("text", "failed", F.explode("keys").alias("key"))
+    groups = keyed.groupBy("key").agg(F.min("text").alias("other"), F.count("*").alias("n"), F.max("failed").alias("any"))
+    pairs = join_hot(keyed.select("text", "key"), "key", groups.where("n > 1 and any").select("key", "other"))
+    pairs = pairs.where("text <> other").select("text", "other").distinct()
+    return saved(pairs.join(compared.select("text", "rest"), "text"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id in the class, for every row.
 
@@ -111,32 +157,39 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     a class of its own.  Rows that repeat an id are returned as often; a row
     without id has no class and joins none."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("size", F.length("text"))
     sketched = add_columns(docs, ["text"], lambda texts: ((sketch(t),) for t in texts), {"entries": "array<long>"})
     # A text is known by its hash, a null text by its id.
     text_hash = F.xxhash64("text", F.crc32(F.col("text").cast("binary")))
     same = F.when(F.col("text").isNull(), F.xxhash64("doc_id")).otherwise(text_hash).alias("copy")
-    rows = saved(sketched.select("doc_id", same, "entries"))
+    rows = saved(sketched.select("doc_id", same, "size", "entries"))
     known = rows.where("doc_id is not null")
-    first = saved(known.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("entries").alias("entries")))
+    first = saved(known.groupBy("copy").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("size", "entries"))))
 
     # A text with a partner shares at least so many entries, which leaves few texts to form all groups.
     single = first.select("copy", F.explode(F.transform("entries", lambda e, k: F.xxhash64(e, k))).alias("key"))
     common = single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     sharing = join_hot(single, "key", common).groupBy("copy").agg(F.count("*").alias("n")).where(F.col("n") >= _LEAST_SHARED)
     sharing = saved(first.join(sharing.drop("n"), "copy"))
-    keyed = sharing.select(F.struct("id", "copy").alias("text"), F.explode(_group_keys()).alias("key"))
+    sharing = sharing.select(F.struct("size", "id", "copy").alias("text"), "entries")
+    keyed = sharing.select("text", F.explode(_group_keys()).alias("key"))
     groups = keyed.groupBy("key").agg(F.min("text").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = join_hot(keyed, "key", groups).where("text <> other").select("text.*", F.col("other").alias("other")).distinct()
-    other = sharing.select(F.struct("id", "copy").alias("other"), F.col("entries").alias("other_entries"))
+    pairs = join_hot(keyed, "key", groups).where("text <> other").select("text", "other").distinct()
+    other = sharing.toDF("other", "other_entries")
     shared = F.size(F.filter(F.zip_with("entries", "other_entries", lambda a, b: a == b), lambda equal: equal))
-    pairs = pairs.join(sharing, ["id", "copy"]).join(other, "other").where(shared >= _LEAST_SHARED)
-    pairs = saved(pairs.select("id", "copy", "other.id", "other.copy").toDF("id", "copy", "other_id", "other_copy"))
-
-    texts = docs.select(F.col("doc_id").alias("id"), same, "text")
-    others = texts.toDF("other_id", "other_copy", "other_text")
-    read = pairs.join(texts, ["id", "copy"]).join(others, ["other_id", "other_copy"])
-    read = add_columns(read.select("copy", "other_copy", "text", "other_text"), ["text", "other_text"], _confirm(similarity), {"alike": "double"})
-    linked = components(read.where(F.col("alike") >= similarity).select("copy", "other_copy"))
+    pairs = pairs.join(sharing, "text").join(other, "other").where(shared >= _LEAST_SHARED).select("text", "other")
+    pairs = saved(pairs.withColumn("rest", F.lit(None).cast("array<long>")))
+
+    # Later pairs are of the same texts, so only these are read again.
+    read = pairs.select(F.explode(F.array("text", "other")).alias("text")).select("text.id", "text.copy").distinct()
+    texts = docs.select(F.col("doc_id").alias("id"), same, F.col("text").alias("words"))
+    texts = saved(texts.join(read, ["id", "copy"], "left_semi"))
+    links = []
+    while not links or not pairs.isEmpty():
+        compared = _compared(pairs, texts, similarity)
+        links.append(compared.select("text.copy", F.explode("like").alias("other_copy")))
+        pairs = _regrouped(compared)
+    linked = components(reduce(DataFrame.unionByName, links))
 
     classes = first.select("copy", "id").join(linked.withColumnRenamed("id", "copy"), "copy", "left")
     classes = saved(classes.select("copy", "id", F.coalesce("component", "copy").alias("component")))
