@@ -1,19 +1,24 @@
 """The operations of this package over a folder of tables, with their results as digests.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, and returns a row per document,
-vector or piece."""
+``labels.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``, and returns
+mostly a row per document, vector or piece."""
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import private_data, secrets
+from vitrina.llm.filter_audit import audit_filters
 from vitrina.llm.mixing import mix_sources, repeating_weights
 from vitrina.llm.near_text import near_duplicates
 from vitrina.llm.near_vectors import linked_vectors
 from vitrina.llm.packing import pack_documents
+from vitrina.llm.quality import fit_quality, score_quality
+from vitrina.llm.ranked_search import ranked_search
 from vitrina.llm.repeats import remove_repeated_passages
 from vitrina.llm.shards import LAW, shard_documents
 from vitrina.llm.spans import count_kind, listed
@@ -27,6 +32,7 @@ MIX_SHARE = 1.5
 MOST_TIMES = 2.0
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
 def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +73,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, tables_dir, "documents"), SEQUENCE_TOKENS)
 
 
+def _falls_on(doc_id: Column, parts: int, part: int) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
 def is_held_out(doc_id: Column) -> Column:
-    """A fixed quarter of the documents, whose labels are never learned from."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    """A fixed quarter of the documents, whose toxicity labels are never learned from."""
+    return _falls_on(doc_id, 4, 2)
 
 
 def fitted_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -102,3 +112,28 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicates of each embedding: how many, and the smallest id they lead to."""
     return linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes at each place in each order, per language."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels).drop("filter")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(*(read_table(spark, tables_dir, name) for name in ("documents", "benchmark")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document is, by a model that never saw the labels of a fixed fifth of them."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    docs, held_out = docs.select("doc_id", "text"), lambda doc_id: _falls_on(doc_id, 5, 0)
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out(F.col("doc_id"))), GOOD_FROM))
+    doc_id, good = F.col("row.doc_id"), (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return scored.select(doc_id.alias("doc_id"), held_out(doc_id).alias("held_out"), "score", good)
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL over the same tables, by the name of the function whose result it states."""
+    return {"filter_interactions": resources.files(__package__).joinpath("filter_audit.sql").read_text(encoding="utf-8")}
