@@ -2,6 +2,7 @@ import os
 from itertools import permutations
 
 import duckdb
+import pytest
 
 from vitrina.llm import queries
 from vitrina.llm.filter_audit import FILTERS, audit_filters, measured_documents
@@ -10,11 +11,11 @@ from vitrina.llm.term_matrix import row_totals, term_matrix
 DOCS = "doc_id long, text string, lang string, filter string"
 
 
-def test_matrix_counts_words_exactly(spark, monkeypatch):
-    monkeypatch.setattr("vitrina.llm.term_matrix.SHARD_BYTES", 40)  # several shards
+@pytest.mark.parametrize("hash_bits", [63, 2])  # with 2 bits, most words share a hash
+def test_matrix_counts_words_exactly(spark, hash_bits):
     texts = ["  b a\tb\x0b", None, "", "a\xa0a a A", "\x1c x\x1c", "c " * 50, "b b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("struct(doc_id) AS row", "text")
-    matrix, dictionary = term_matrix(docs.coalesce(1))
+    matrix, dictionary = term_matrix(docs.coalesce(1), 40, hash_bits)
     word = {r.id: r.word for r in dictionary.collect()}
     assert len(word) == len(set(word.values())) == 7
     cells = {}
@@ -24,7 +25,7 @@ def test_matrix_counts_words_exactly(spark, monkeypatch):
             cells[row.doc_id] = {word[c]: n for c, n in zip(columns[a:b], counts[a:b])}
     assert cells[0] == {"b": 2, "a": 1} and cells[1] == cells[2] == {} and cells[5] == {"c": 50} and cells[6] == {"b": 2}
     assert cells[3] == {"a\xa0a": 1, "a": 1, "A": 1} and cells[4] == {"\x1c": 1, "x\x1c": 1}
-    totals = {r.row.doc_id: (r.n_words, r.n_distinct) for r in row_totals(matrix).collect()}
+    totals = {r.row.doc_id: (r.n_words, r.n_distinct) for r in row_totals(docs, 40, hash_bits).collect()}
     assert totals == {d: (sum(c.values()), len(c)) for d, c in cells.items()}
 
 

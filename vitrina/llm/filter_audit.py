@@ -13,7 +13,7 @@ from itertools import permutations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.llm.term_matrix import row_totals, term_matrix
+from vitrina.llm.term_matrix import row_totals
 from vitrina.streaming.work import new_run_folder
 
 #: Each filter removes the documents that its condition is true for.
@@ -41,8 +41,7 @@ def measured_documents(docs: DataFrame) -> DataFrame:
         text.rlike("[#$%&*|]").alias("has_symbols"),
         F.sha2(text, 256).alias("digest"),
     )
-    matrix, _ = term_matrix(docs.select(row.alias("row"), text.alias("text")))
-    totals = row_totals(matrix).select("row.*", "n_words", "n_distinct")
+    totals = row_totals(docs.select(row.alias("row"), text.alias("text"))).select("row.*", "n_words", "n_distinct")
     table = f"{new_run_folder(docs.sparkSession, 'filter-audit')}/documents"
     totals.write.parquet(table)
     rows = docs.sparkSession.read.schema(totals.schema).parquet(table)
