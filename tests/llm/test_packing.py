@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from vitrina.llm.packing import best_fit, pack_documents
+from vitrina.llm.packing import _word_ids, best_fit, pack_documents
 
 
 def plain_best_fit(lengths, capacity):
@@ -70,3 +70,15 @@ def test_repeated_rows_and_empty_table(spark):
     rows = pack_documents(docs, capacity=3).collect()
     assert len({(r.sequence_id, r.offset) for r in rows}) == 3
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_word_ids_equal_the_tokenizers():
+    """Words made up of letters, marks and digits of many scripts, in either case."""
+    ids = _word_ids(None)
+    scripts = ("abcxyz", "ABCİIŞĞ", "äöüßéñçÅ", "ёйЖд", "αάΣς", "कखडढ़ड़़ि", "한국어", "日本語", "שָלום", "e\u0301o\u0308\u0307", "019", "٣٤", "ǅﬁ")
+    marks, rng = ".,!?:;)\"'-_$…", random.Random(4)
+    words = ["VERGİSİ,", "BELEDİYESİ.", "पढ़.", "लड़,", "İ", "i\u0307."]
+    for _ in range(20_000):
+        letters = "".join(rng.choices(rng.choice(scripts), k=rng.randrange(1, 6)))
+        words.append(letters + "".join(rng.choices(marks, k=rng.choice((0, 0, 1, 2)))) + rng.choice(("", "", letters[:2])))
+    assert [w for w in words if ids[w] != ids.encoded(w)] == []

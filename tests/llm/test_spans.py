@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -139,3 +140,9 @@ def test_masking_keeps_rows_and_columns(spark):
     got = mask_secrets(docs)
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted([(1, "[secret]", 8, "x"), *ROWS[1:]], key=repr)
+
+
+def test_long_runs_of_numbers_take_linear_time():
+    start = time.process_time()
+    assert private_data_in("1 " * 500_000) == []
+    assert time.process_time() - start < 10

@@ -15,7 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from string import punctuation
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -66,7 +66,8 @@ class _WordIds(dict):
         if len(self) >= _CACHED_WORDS:
             self.clear()
         letters = word.rstrip(_MARKS) if self.parted else ""
-        if letters != word and letters.isalpha():
+        # In small letters some end in a combining mark, which the tokenizer takes together with punctuation.
+        if letters != word and letters.isalpha() and normalize("NFC", letters.lower()).isalpha():
             value = self[letters] + self[word[len(letters) :]]
         elif letters.isalpha() and word == word.lower() and is_normalized("NFC", word):
             value = self.plain(word)

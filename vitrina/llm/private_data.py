@@ -111,7 +111,7 @@ def _cards_within(run: str) -> Iterator[tuple[int, int]]:
         if start < free:
             continue
         digits = ""
-        for first, end in groups[k:]:
+        for first, end in groups[k : k + 19]:
             if len(digits) + end - first > 19:
                 break
             digits += run[first:end]
