@@ -39,9 +39,10 @@ def utc_day(timestamp: str) -> Column:
 
 
 def daily_states(allowed: DataFrame) -> DataFrame:
-    """Price and stock in each product's last record of each UTC day."""
-    last = F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value")
-    daily = allowed.groupBy("product_id", utc_day("timestamp").alias("batch_date")).agg(last)
+    """Price and stock in each product's last record of each UTC day, and which record that is."""
+    record = F.struct("timestamp", "partition", "offset")
+    last = [F.max_by("value", record).alias("value"), F.max(record).alias("record")]
+    daily = allowed.groupBy("product_id", utc_day("timestamp").alias("batch_date")).agg(*last)
     v = J.with_variant(daily, "value", "v")
     currency = F.upper(trim_control(J.string_at("v", "$.price.currency")))
     available, reserved = (J.number_at("v", f"$.stock.{name}").alias(name) for name in ("available", "reserved"))
@@ -49,6 +50,7 @@ def daily_states(allowed: DataFrame) -> DataFrame:
         "product_id",
         F.struct(J.number_at("v", "$.price.amount").alias("amount"), currency.alias("currency")).alias("price"),
         F.struct(available, reserved).alias("stock"),
+        "record",
         "batch_date",
     )
 
@@ -99,15 +101,17 @@ def compare_sinks(lake_products: DataFrame, dump_products: DataFrame) -> DataFra
 
 
 def _member_types(text: str) -> list[tuple[str, str]]:
-    """Every path of one JSON object with its type; each pair once."""
+    """Every path of one JSON object with its type; each pair once.
+
+    Half a surrogate pair is no character, so in a name it becomes a question mark."""
     names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "number"}
-    found, todo = set(), [("", json.loads(text, strict=False, parse_int=lambda digits: 0))]
+    found, todo = set(), [(None, json.loads(text, strict=False, parse_int=lambda digits: 0))]
     while todo:
         path, value = todo.pop()
-        if path:
-            found.add((path, names[type(value)]))
+        if path is not None:
+            found.add((path.encode("utf-8", "replace").decode(), names[type(value)]))
         if isinstance(value, dict):
-            todo += [(f"{path}.{name}" if path else name, member) for name, member in value.items()]
+            todo += [(name if path is None else f"{path}.{name}", member) for name, member in value.items()]
         elif isinstance(value, list):
             todo += [(f"{path}[]", member) for member in value]
     return sorted(found)

@@ -19,23 +19,32 @@ def merge_days(allowed: DataFrame, table: str) -> DataFrame:
     """Merge each day's records into the snapshot table, and return the table.
 
     The table keeps a product's state of every day it was published on, in one
-    partition per day; the newest state is the current one.  Days before the
-    table's last one are complete and left alone.  The last one may have been
-    written before it was over, so it is replaced.  A merge that is stopped and
-    run again therefore counts no day twice."""
+    partition per day; the newest state is the current one.  Records may arrive in
+    any order and again: a day is rewritten when a record is later than the one
+    that the table has for its product and day, and all other days are left alone.
+    A merge that is stopped and run again counts no record twice."""
+    spark = allowed.sparkSession
     states = reconcile.daily_states(allowed)
     states.where(F.lit(False)).write.mode("append").partitionBy("batch_date").parquet(table)
-    stored = allowed.sparkSession.read.schema(states.schema)
-    merged = sorted(day for (day,) in stored.parquet(table).select("batch_date").distinct().collect())
-    open_days = reconcile.daily_states(allowed.where(~reconcile.utc_day("timestamp").isin(merged[:-1])))
+    stored = spark.read.schema(states.schema).parquet(table)
+    old = stored.select("product_id", "batch_date", F.col("record").alias("old_record"))
+    late = states.join(old, ["product_id", "batch_date"], "left").where("old_record is null or record > old_record")
+    # Written aside first, as a table can't be read and overwritten at once.
+    aside = f"{new_run_folder(spark, 'snapshot-merge')}/states"
+    late.drop("old_record").write.parquet(aside)
+    late = spark.read.schema(states.schema).parquet(aside)
+    kept = stored.join(late.select("batch_date").distinct(), "batch_date", "left_semi").join(late, ["product_id", "batch_date"], "left_anti")
+    kept.unionByName(late).write.parquet(f"{aside}-merged")
     (
-        open_days.hint("rebalance", F.col("batch_date"))
+        spark.read.schema(states.schema)
+        .parquet(f"{aside}-merged")
+        .hint("rebalance", F.col("batch_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date")
         .parquet(table)
     )
-    return stored.parquet(table)
+    return spark.read.schema(states.schema).parquet(table)
 
 
 def snapshot_merge_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
