@@ -54,6 +54,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 def read_topic(spark: SparkSession, topic: str, options: dict[str, str], starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to a Kafka topic as a stream of string records.
 
+    With the option ``includeHeaders``, ``source`` tells what a record was made
+    from (see ``write_topic``); a batch of such records goes through ``without_repeats``.
+
     Security and client options are passed through with their ``kafka.``
     prefix.  The result has the record schema, so the operators do not care
     whether records came from a broker or from files."""
@@ -64,20 +67,25 @@ def read_topic(spark: SparkSession, topic: str, options: dict[str, str], startin
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return raw.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-    )
+    columns = ["topic", "partition", "offset", "timestamp", *(F.col(c).cast("string").alias(c) for c in ("key", "value"))]
+    if "headers" in raw.columns:
+        source = F.filter("headers", lambda header: header["key"] == "source")
+        columns.append(F.try_element_at(source, F.lit(1))["value"].cast("string").alias("source"))
+    return raw.select(*columns)
 
 
 def write_topic(records: DataFrame, topic: str, options: dict[str, str]) -> None:
-    """Publish key/value records to a Kafka topic, every record acknowledged."""
+    """Publish key/value records to a Kafka topic, every record acknowledged.
+
+    Kafka keeps what a failed write has sent already, so the retry repeats it.
+    Where records have a ``source`` that names what each was made from, it goes
+    along as a header, and ``read_topic`` users drop the repeats by it."""
+    columns = [F.col("key").cast("string"), F.col("value").cast("string")]
+    if "source" in records.columns:
+        header = F.struct(F.lit("source").alias("key"), F.col("source").cast("binary").alias("value"))
+        columns.append(F.array(header).alias("headers"))
     (
-        records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        records.select(*columns)
         .write.format("kafka")
         .options(**options)
         .option("kafka.acks", "all")
@@ -90,14 +98,22 @@ def write_topic(records: DataFrame, topic: str, options: dict[str, str]) -> None
 def write_topic_files(records: DataFrame, topic: str, folder: str) -> None:
     """Publish key/value records to a folder that stands for a message bus, one subfolder per topic.
 
-    A write that fails leaves no record behind, as Spark commits its files together."""
-    keyed = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    ``source`` names what a record was made from, as in ``write_topic``."""
+    source = F.col("source") if "source" in records.columns else F.lit(None)
+    keyed = records.select(F.col("key").cast("string"), F.col("value").cast("string"), source.cast("string").alias("source"))
     keyed.write.mode("append").parquet(f"{folder}/topic={topic}")
 
 
 def read_topic_files(spark: SparkSession, topic: str, folder: str) -> DataFrame:
-    """The key and value of all records published to a topic's folder."""
-    return spark.read.schema("key string, value string").parquet(f"{folder}/topic={topic}")
+    """The key and value of all records published to a topic's folder; those of one source count once."""
+    records = spark.read.schema("key string, value string, source string").parquet(f"{folder}/topic={topic}")
+    return without_repeats(records).select("key", "value")
+
+
+def without_repeats(records: DataFrame) -> DataFrame:
+    """Records without those that were published again under the same ``source``; a null source names nothing."""
+    named = F.col("source").isNotNull()
+    return records.where(named).dropDuplicates(["source"]).unionByName(records.where(~named))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
