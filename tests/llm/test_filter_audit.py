@@ -34,7 +34,7 @@ def test_audit_equals_applying_filters_one_by_one(spark):
     docs = [
         (1, long, "en", "x"), (2, long, "en", "x"), (3, symbols, "en", "x"), (4, symbols, None, "x"), (5, None, "", "x"),
         (6, "", "en", "x"), (7, "W " * 300, "de", "x"), (8, long + " |", "de", "x"), (8, long + " |", "de", "x"), (None, long, "de", "x"),
-    ]
+    ]
     labels = [(1, 1, 0), (2, 1, 1), (2, 0, None), (4, None, 1), (99, 1, 1)]
     frame = spark.createDataFrame(docs, DOCS)
     got = audit_filters(frame, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
@@ -55,7 +55,7 @@ def test_audit_equals_applying_filters_one_by_one(spark):
                 want[part, "".join(order), step] = (
                     len(left), len(removed), sum(f in r[1] for r in rows) - len(removed), sum(r[1] == {f} for r in rows),
                     sum(r[0] in good for r in removed), sum(r[0] in toxic for r in removed),
-                )
+                )
     assert {(r.part, r.filter_order, r.step): tuple(r[4:10]) for r in got} == want
     for part in ("", "de", "en"):
         for f in "ABCDE":

@@ -1,4 +1,4 @@
-"""Time arithmetic on TIMESTAMP_NTZ columns without any session time zone."""
+"""Time arithmetic that doesn't depend on the session time zone."""
 
 from __future__ import annotations
 
@@ -29,3 +29,8 @@ def step_ceiling(ts: Column | str, step_seconds: int) -> Column:
     us = epoch_micros(ts)
     step_us = step_seconds * 1_000_000
     return (F.ceil(us / F.lit(step_us)) * F.lit(step_seconds)).cast("bigint")
+
+
+def utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp."""
+    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))

@@ -7,10 +7,11 @@ again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions import json as J
+from vitrina.functions.text import trim_control
 
 # The declared product record: the shape the Avro lake stores.
 PRODUCT_RECORD_DDL = (
@@ -120,6 +121,22 @@ def lake_rewritten_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def source_partition(path: str) -> Column:
+    """The number N of the folder ``partition=N`` in a file's path, null without one."""
+    return F.regexp_extract(path, "(?:^|/)partition=([0-9]+)/", 1).try_cast("int")
+
+
+def sort_out_blocked(lines: DataFrame, blocked: DataFrame) -> DataFrame:
+    """``lines`` with their ``product_id``, its ``first_blocked_at`` and their ``fate``: kept, blank or blocked.
+
+    A product counts as blocked whenever it was.  Lines that aren't JSON or have no id are kept."""
+    product_id = F.when(J.is_json_object(F.col("value")), J.members_as_text(F.col("value"), ["product_id"])["product_id"])
+    found = lines.withColumn("product_id", product_id)
+    found = found.join(blocked.select("product_id", "first_blocked_at"), "product_id", "left")
+    fate = F.when(trim_control(F.col("value")) == "", F.lit("blank")).when(F.col("first_blocked_at").isNotNull(), F.lit("blocked"))
+    return found.withColumn("fate", fate.otherwise(F.lit("kept")))
+
+
 def lake_record_count(lines: DataFrame) -> DataFrame:
     pid = J.members_as_text(F.col("value"), ["product_id"])["product_id"]
     return lake_records(lines).agg(

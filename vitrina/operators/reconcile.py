@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import json as J
 from vitrina.functions.text import trim_control
+from vitrina.functions.time import utc_day
 from vitrina.operators.lake import lake_product_scan, lake_records
 
 
@@ -34,10 +35,6 @@ def stock_value(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def utc_day(timestamp: str) -> Column:
-    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))
-
-
 def daily_states(allowed: DataFrame) -> DataFrame:
     """Price and stock in each product's last record of each UTC day, and which record that is."""
     record = F.struct("timestamp", "partition", "offset")
