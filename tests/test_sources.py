@@ -28,3 +28,18 @@ def test_feed_file_is_read_whole(spark):
     files = read_feed_files(spark, d)
     assert files.count() == 1
     assert rows(ingest.feed_file_records(files), "key") == [("1",), ("2",)]
+
+
+def test_lines_of_a_file_in_many_splits_keep_their_numbers(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name}{k}{'x' * (k * 37 % 90)}\n" for k in range(1, 3001)))
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        found = lines.selectExpr("line_no", "regexp_extract(line, '^(.)([0-9]+)', 1) AS name", "int(regexp_extract(line, '^.([0-9]+)', 1)) AS k").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert len(found) == 6000 and all(r["line_no"] == r["k"] for r in found)
+    assert {r["name"] for r in found} == {"a", "b"}

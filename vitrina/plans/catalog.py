@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.operators import dump
 from vitrina.plans.feed import blocked
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import read_table, spread
 from vitrina.streaming.work import new_run_folder
 
 
 def _lines(spark, d):
-    return read_table(spark, d, "dump_lines")
+    return spread(read_table(spark, d, "dump_lines"))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ files, dump files) are read as one row per line with the file and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows for costly parsing: in a partition per core at least.
+
+    A small file is one partition and would keep one core busy; larger inputs
+    have enough partitions and aren't shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a file stream, each new file a new arrival.
 
@@ -119,14 +128,21 @@ def without_repeats(records: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every text file under ``path``: file, line_no (from 1), line.
 
-    Each file is read whole so that line numbers are exact; blocklist, lake
-    and dump files are small, and many files read in parallel."""
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    lines = files.select(
-        "file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"),
+    Large files are read in splits by several tasks.  A split numbers its own lines;
+    the lines of the splits before it, counted in a pass of their own, are added.  A
+    line break is a line feed, with or without a carriage return before it."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", r"\r$", "").alias("line"),
+        # Rises by one per line within a task, whose lines come in the order of its files and splits.
+        F.monotonically_increasing_id().alias("nth"),
     )
-    return lines.select("file", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", r"\r$", "").alias("line"))
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("nth").alias("first"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0))).drop("lines")
+    line_no = (F.col("before") + F.col("nth") - F.col("first") + 1).cast("bigint")
+    return lines.join(splits, ["file", "split"]).select("file", line_no.alias("line_no"), "line")
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
