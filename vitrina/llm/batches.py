@@ -11,7 +11,11 @@ from pyspark.sql.types import DataType, StructField, StructType
 #: Found pieces of a text: code points from ``start`` to ``end`` (exclusive).
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
+#: Parts of a document's token ids, each with its checksum.
+ID_PIECES = "array<struct<ids_crc32:long,ids:binary>>"
+
 _ARROW = {
+    ID_PIECES: pa.list_(pa.struct([("ids_crc32", pa.int64()), ("ids", pa.binary())])),
     "long": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vitrina.streaming.work import checkpoint_root
+from vitrina.streaming.work import checkpoint_root, new_run_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -14,3 +14,10 @@ def saved(df: DataFrame) -> DataFrame:
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table to the shared folder and read back: as ``saved``, but compressed."""
+    folder = new_run_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -21,8 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.batches import add_columns
-from vitrina.llm.lineage import saved
+from vitrina.llm.batches import ID_PIECES, add_columns
+from vitrina.llm.lineage import stored
 from vitrina.llm.numbering import numbered
 
 END_ID = 0
@@ -167,7 +167,7 @@ def _tokenize(path: str | None, capacity: int, keep_ids: bool):
             words = [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
             data = b"".join(map(word_ids.__getitem__, words)) + end
             pieces = [data[at : at + step] for at in range(0, len(data), step)]
-            yield len(data) // 4, [zlib.crc32(p) for p in pieces], data if keep_ids else None
+            yield len(data) // 4, [(zlib.crc32(p), p if keep_ids else None) for p in pieces]
 
     return run
 
@@ -189,20 +189,18 @@ def pack_documents(
     let words reach across white space."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = add_columns(
-        docs, ["text"], _tokenize(tokenizer_path, capacity, keep_ids), {"n_ids": "long", "crcs": "array<long>", "data": "binary"}
-    )
-    pieces = found.select("doc_id", "n_ids", "data", F.posexplode("crcs").alias("piece", "ids_crc32"))
+    found = add_columns(docs, ["text"], _tokenize(tokenizer_path, capacity, keep_ids), {"n_ids": "long", "pieces": ID_PIECES})
+    pieces = found.select("doc_id", "n_ids", F.posexplode("pieces").alias("piece", "ids"))
     start = F.col("piece").cast("long") * capacity
     pieces = pieces.select(
         "doc_id",
         "piece",
         start.alias("start"),
         F.least(F.lit(capacity), F.col("n_ids") - start).cast("long").alias("length"),
-        "ids_crc32",
-        *([F.expr(f"substring(data, 4 * piece * {capacity} + 1, 4 * {capacity})").alias("ids")] if keep_ids else []),
+        "ids.ids_crc32",
+        *(["ids.ids"] if keep_ids else []),
     )
-    pieces = saved(pieces)
+    pieces = stored(pieces)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = np.array(list(best_fit(counts, capacity)), dtype=np.int64).reshape(-1, 5)
     places = spark.sparkContext.broadcast(runs[np.lexsort((runs[:, 1], runs[:, 0]))])
