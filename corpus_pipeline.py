@@ -42,8 +42,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's pieces in sequences of 2048 tokens."""
-    return pack_documents(docs, queries.SEQUENCE_TOKENS)
+    """Each document's pieces with their token ids and their places in sequences of 2048 tokens."""
+    return pack_documents(docs, queries.SEQUENCE_TOKENS, keep_ids=True)
 
 
 STAGES = [
