@@ -49,13 +49,11 @@ def test_pipeline_runs(spark, tiny):
     assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= queries.SEQUENCE_TOKENS
 
 
-def test_packed_ids_decode_to_texts_of_the_mix(spark, tiny):
-    """Every sequence of the pipeline is filled by the ids of whole documents or their pieces."""
+def test_packed_ids_are_those_of_the_mixed_texts(spark, tiny):
     rows = corpus_pipeline.run(spark, tiny).collect()
     assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
-    whole = [r for r in rows if r.length < queries.SEQUENCE_TOKENS and not r.start][:50]
-    decoded = {r.doc_id: tokenizer.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in whole}
-    plain = lambda text: "".join(text.lower().split())
-    assert sum(plain(text) == plain(texts[doc] or "") for doc, text in decoded.items()) > 0.8 * len(decoded)  # others had secrets masked
+    whole = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows if r.length < queries.SEQUENCE_TOKENS and not r.start}
+    same = [ids == [*tokenizer.encode(texts[d] or "", add_special_tokens=False).ids, 0] for d, ids in whole.items()]
+    assert sum(same) > 0.8 * len(same) > 0  # the others had secrets, which are masked

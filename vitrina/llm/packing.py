@@ -18,6 +18,7 @@ from string import punctuation
 from unicodedata import is_normalized, normalize
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,16 +206,18 @@ def pack_documents(
     runs = np.array(list(best_fit(counts, capacity)), dtype=np.int64).reshape(-1, 5)
     places = spark.sparkContext.broadcast(runs[np.lexsort((runs[:, 1], runs[:, 0]))])
 
-    def place(lengths, numbers):
+    # A column function, so that only these two columns and not the ids pass through Python.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
         runs = places.value
         key = lambda length, number: length.astype(np.int64) * 2**50 + number
         lengths, numbers = np.array(lengths, np.int64), np.array(numbers, np.int64)
         at = np.searchsorted(key(runs[:, 0], runs[:, 1]), key(lengths, numbers), side="right") - 1
         _, first, sequence, each, offset = runs[at].T
         along, within = np.divmod(numbers - first, each)
-        return zip((sequence + along).tolist(), (offset + within * lengths).tolist())
+        return pd.DataFrame({"sequence_id": sequence + along, "offset": offset + within * lengths})
 
     ranked = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "number")
-    placed = add_columns(ranked, ["length", "number"], place, {"sequence_id": "long", "offset": "long"})
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    placed = ranked.withColumn("place", place("length", "number"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"]
     return placed.select(*columns, *(["ids"] if keep_ids else []))

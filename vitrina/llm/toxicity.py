@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,15 +139,22 @@ def fit_toxicity(
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     read = add_columns(rows, ["text"], _feature_sets, {"own": "binary", "swapped": "binary"})
-    read = read.select("doc_id", "toxic", "own", "swapped").toPandas().sort_values("doc_id", kind="stable")
-    toxic = read["toxic"].to_numpy(float)
+    read = read.select("doc_id", "toxic", "own", "swapped").toArrow()
+    order = np.argsort(read["doc_id"].to_numpy(), kind="stable")
+    toxic = read["toxic"].to_numpy()[order].astype(float)
+    # The sets stay where Arrow put them; as Python objects they would take the driver's memory twice.
+    held = {name: [x.as_buffer() for chunk in read[name].chunks for x in chunk] for name in ("own", "swapped")}
+    own, swapped = ([held[name][k] for k in order] for name in ("own", "swapped"))
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.0
-    sets = [np.frombuffer(x, np.int32) for x in read["own"]]
+    sets = [np.frombuffer(x, np.int32) for x in own]
     chosen = _choose(sets, toxic, features) if 0 < toxic.sum() < len(toxic) else np.empty(0, np.int32)
     if not len(chosen):
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), float(np.log(max(rate, 1e-9) / max(1 - rate, 1e-9))))
-    named = [(s, np.frombuffer(x, np.int32)) for s, x in zip(sets, read["swapped"]) if x is not None]
+    named = [(s, np.frombuffer(x, np.int32)) for s, x in zip(sets, swapped) if x is not None]
     rows, before, after = (_Rows(s, chosen) for s in (sets, [a for a, _ in named], [b for _, b in named]))
+    # What training needs is in the rows; Arrow would keep the memory of the sets.
+    del read, held, own, swapped, sets, named
+    pa.default_memory_pool().release_unused()
     # Accelerated gradient descent, each feature scaled by how often it occurs.
     scale = 1 / np.sqrt(np.bincount(rows.column, minlength=len(chosen)) / rows.n + 1e-3)
 
