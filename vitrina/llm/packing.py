@@ -28,6 +28,7 @@ from vitrina.llm.numbering import numbered
 
 END_ID = 0
 _CACHED_WORDS = 300_000
+_TEXTS_AT_ONCE = 500
 #: Punctuation but for the apostrophe, which may start an ending such as 's.
 _MARKS = punctuation.replace("'", "")
 
@@ -190,7 +191,8 @@ def pack_documents(
     let words reach across white space."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = add_columns(docs, ["text"], _tokenize(tokenizer_path, capacity, keep_ids), {"n_ids": "long", "pieces": ID_PIECES})
+    made = {"n_ids": "long", "pieces": ID_PIECES}
+    found = add_columns(docs, ["text"], _tokenize(tokenizer_path, capacity, keep_ids), made, _TEXTS_AT_ONCE)
     pieces = found.select("doc_id", "n_ids", F.posexplode("pieces").alias("piece", "ids"))
     start = F.col("piece").cast("long") * capacity
     pieces = pieces.select(
