@@ -7,8 +7,9 @@ the group swapped for another one, and the squared change of its score is part
 of the loss.  A neutral mention of a group that is often insulted thus doesn't
 count as an insult.
 
-Training runs on a sample of bounded size in the driver; scoring reads every
-text whole on the executors.
+Spark counts the features of a sample of bounded size and chooses the telling
+ones.  Training on these runs in the driver; scoring reads every text whole on
+the executors.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.batches import add_columns
+from vitrina.llm.lineage import stored
 
 #: Terms of one line stand in for each other.
 IDENTITY_TERMS = (
@@ -43,6 +46,7 @@ _WORD = re.compile(r"\w+")
 _PREFIXES = (3, 4, 5, 6)
 _CACHED_WORDS = 150_000
 _FEATURE_BITS = 23
+_TEXTS_AT_ONCE = 500
 
 
 def _features(word: str) -> tuple[int, ...]:
@@ -50,9 +54,9 @@ def _features(word: str) -> tuple[int, ...]:
     return tuple(xxhash.xxh3_64_intdigest(x) >> 64 - _FEATURE_BITS for x in (word, *starts))
 
 
-def _feature_sets(texts: Iterable[str | None]) -> Iterable[tuple[bytes, bytes | None]]:
+def _feature_sets(texts: Iterable[str | None]) -> Iterable[tuple[np.ndarray, np.ndarray | None]]:
     """The features of each text, and those of its counterfactual where it names a group."""
-    pack = lambda words: np.unique(np.array([f for w in words for f in _features(w)], np.int32)).tobytes()
+    pack = lambda words: np.unique(np.array([f for w in words for f in _features(w)], np.int32))
     for text in texts:
         words = set(_WORD.findall((text or "").lower()))
         swapped = {_SWAP.get(w, w) for w in words} if not words.isdisjoint(_SWAP) else None
@@ -84,16 +88,10 @@ class ToxicityModel:
 class _Rows:
     """Binary rows over the chosen features, for products with weights."""
 
-    def __init__(self, sets: list[np.ndarray], features: np.ndarray):
-        kept = [self._places(s, features) for s in sets]
-        self.n, self.width = len(sets), len(features)
-        self.row = np.repeat(np.arange(self.n), [len(k) for k in kept])
-        self.column = np.concatenate(kept) if kept else np.empty(0, int)
-
-    @staticmethod
-    def _places(own: np.ndarray, features: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(features, own)
-        return at[features[np.minimum(at, len(features) - 1)] == own]
+    def __init__(self, sets: pa.ChunkedArray, chosen: np.ndarray):
+        self.n, self.width = len(sets), len(chosen)
+        self.row = np.repeat(np.arange(self.n), pc.list_value_length(sets).to_numpy())
+        self.column = np.searchsorted(chosen, pc.list_flatten(sets).to_numpy())
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.n)
@@ -102,22 +100,17 @@ class _Rows:
         return np.bincount(self.column, values[self.row], self.width)
 
 
-def _choose(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The features that tell most about the label, by the likelihood ratio of their counts."""
-    with_it, all_ = np.zeros((2, 2**_FEATURE_BITS), np.int32)
-    for features, is_toxic in zip(sets, toxic):
-        all_[features] += 1
-        if is_toxic:
-            with_it[features] += 1
-    features = np.flatnonzero(all_ >= 2).astype(np.int32)
-    if not len(features):
-        return features
-    n, k = all_[features].astype(float), with_it[features].astype(float)
-    rate, share = toxic.mean(), (k + 0.1) / (n + 0.2)
-    gain = k * np.log(share / rate) + (n - k) * np.log((1 - share) / (1 - rate))
-    order = np.argsort(-gain, kind="stable")[:most]
+def _telling_features(read: DataFrame, n: int, toxic: int, most: int) -> np.ndarray:
+    """The features that tell most about the label, by the likelihood ratio of their counts; sorted."""
+    counts = read.select("toxic", F.explode("own").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).where("n >= 2")
+    rate, share = toxic / n, (F.col("k") + 0.1) / (F.col("n") + 0.2)
+    gain = F.col("k") * F.log(share / rate) + (F.col("n") - F.col("k")) * F.log((1 - share) / (1 - rate))
+    counts = stored(counts.select("feature", gain.alias("gain")))
     # Among so many features, this much gain still comes about by chance.
-    return np.sort(features[order[gain[order] > np.log(len(features))]])
+    by_chance = float(np.log(max(1, counts.count())))
+    best = counts.where(F.col("gain") > by_chance).orderBy(F.desc("gain"), "feature").limit(most)
+    return np.sort(np.array([r["feature"] for r in best.collect()], np.int32))
 
 
 def fit_toxicity(
@@ -138,23 +131,18 @@ def fit_toxicity(
     labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    read = add_columns(rows, ["text"], _feature_sets, {"own": "binary", "swapped": "binary"})
-    read = read.select("doc_id", "toxic", "own", "swapped").toArrow()
-    order = np.argsort(read["doc_id"].to_numpy(), kind="stable")
-    toxic = read["toxic"].to_numpy()[order].astype(float)
-    # The sets stay where Arrow put them; as Python objects they would take the driver's memory twice.
-    held = {name: [x.as_buffer() for chunk in read[name].chunks for x in chunk] for name in ("own", "swapped")}
-    own, swapped = ([held[name][k] for k in order] for name in ("own", "swapped"))
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.0
-    sets = [np.frombuffer(x, np.int32) for x in own]
-    chosen = _choose(sets, toxic, features) if 0 < toxic.sum() < len(toxic) else np.empty(0, np.int32)
+    read = add_columns(rows, ["text"], _feature_sets, {"own": "array<int>", "swapped": "array<int>"}, _TEXTS_AT_ONCE)
+    read = stored(read.select("doc_id", "toxic", "own", "swapped"))
+    n, n_toxic = read.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rate = (n_toxic + 0.5) / (n + 1) if n else 0.0
+    chosen = _telling_features(read, n, n_toxic, features) if 0 < n_toxic < n else np.empty(0, np.int32)
     if not len(chosen):
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), float(np.log(max(rate, 1e-9) / max(1 - rate, 1e-9))))
-    named = [(s, np.frombuffer(x, np.int32)) for s, x in zip(sets, swapped) if x is not None]
-    rows, before, after = (_Rows(s, chosen) for s in (sets, [a for a, _ in named], [b for _, b in named]))
-    # What training needs is in the rows; Arrow would keep the memory of the sets.
-    del read, held, own, swapped, sets, named
-    pa.default_memory_pool().release_unused()
+    listed = F.split(F.lit(",".join(map(str, chosen))), ",").cast("array<int>")
+    kept = read.select("doc_id", "toxic", *(F.array_intersect(c, listed).alias(c) for c in ("own", "swapped")))
+    kept = kept.toArrow().sort_by("doc_id")
+    toxic, named = kept["toxic"].to_numpy().astype(float), kept.filter(pc.is_valid(kept["swapped"]))
+    rows, before, after = (_Rows(x, chosen) for x in (kept["own"], named["own"], named["swapped"]))
     # Accelerated gradient descent, each feature scaled by how often it occurs.
     scale = 1 / np.sqrt(np.bincount(rows.column, minlength=len(chosen)) / rows.n + 1e-3)
 
