@@ -25,6 +25,14 @@ def test_learns_from_preferences(spark):
     assert np.mean(unseen) > 0.97
 
 
+def test_learns_from_every_label(spark):
+    """Made-up texts, of which the poor ones come last in the order of their hashed ids."""
+    ids = spark.range(21_000).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id)) > 20500 AS poor")
+    docs = ids.selectExpr("doc_id", "if(poor, '$$ %% ## 11', 'A short and plain text.') AS text", "int(NOT poor) AS quality")
+    scored = score_quality(docs, fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality")))
+    assert scored.where("(score >= 0.3) != (row.quality = 1)").count() == 0
+
+
 def test_held_out_documents_of_the_tables(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     found = queries.document_quality(spark, small).where("held_out").join(labels, "doc_id").collect()
