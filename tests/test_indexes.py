@@ -1,6 +1,7 @@
 """Stored indexes against plain Python, with their input arriving in parts.  Products and searches are made up."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -62,6 +63,38 @@ def test_ranking_of_the_tables(spark, tiny):
     assert rows(jobs.ranked_product_search_job(spark, tiny), "query_id", "rank", "product_id") == sorted(plain_ranking(products, requests), key=repr)
 
 
+def ask(spark, products, texts):
+    """Rankings for made-up products (id, name) and request texts, in one frame."""
+    catalog = spark.createDataFrame([(p, name, None, "f", k) for k, (p, name) in enumerate(products)], "product_id string, name string, description string, file string, line_no long")
+    requests = spark.createDataFrame([(q, datetime(2024, 1, 1), t) for q, t in enumerate(texts)], "query_id long, ts timestamp_ntz, text string")
+    return ranking.rank_products(requests, *ranking.index_products(ranking.latest_words(catalog)))
+
+
+def test_ranking_of_short_and_long_requests(spark):
+    """Up to eight words per request, some of them unknown, over products with many equal scores."""
+    made = random.Random(3)
+    some = lambda words, most: " ".join(made.choices(words, k=made.randint(1, most)))
+    products = [(str(k), some("abcdefg", 7)) for k in range(200)]
+    texts = [some("abcdefgxyz", 8) for _ in range(150)]
+    expected = plain_ranking({p: (name, None) for p, name in products}, list(enumerate(texts)))
+    assert rows(ask(spark, products, texts), "query_id", "rank", "product_id") == sorted(expected, key=repr)
+
+
+def most_rows(plan):
+    """The most rows that any step of an executed plan made."""
+    inner = [getattr(plan, name)() for kind, name in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan")) if kind in plan.nodeName() or kind in plan.getClass().getName()]
+    inner += [plan.children().apply(k) for k in range(plan.children().size())]
+    made = plan.metrics().get("numOutputRows")
+    return max([made.get().value() if made.isDefined() else 0, *map(most_rows, inner)])
+
+
+def test_ranking_does_not_pair_every_request_with_every_product(spark):
+    """All products hold the words of all requests, which differ in a word that no product has."""
+    found = ask(spark, [(str(k), "red lamp") for k in range(300)], [f"red lamp unknown{k}" for k in range(300)])
+    assert len(found.collect()) == 300 * 10
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 300 * 300 / 10
+
+
 def plain_history(records):
     """``records``: day, brand, category, product."""
     days, seen, total = defaultdict(list), defaultdict(set), Counter()

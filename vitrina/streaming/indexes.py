@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.functions.time import utc_day
 from vitrina.operators import dump, ranking
 from vitrina.operators.lake import lake_records, with_members
+from vitrina.sources.tables import spread
 from vitrina.streaming import levels
 from vitrina.streaming.jobs import start_batches
 
@@ -28,11 +29,11 @@ def run_catalog_index(lines_stream: DataFrame, index_dir: str, checkpoint: str,
     Later lines replace a product's earlier ones, in whichever order they arrive."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        catalog = dump.import_catalog(lines).select("product_id", "name", "description", "file", "line_no").persist()
-        entries, postings = ranking.index_products(catalog)
+        last = ranking.latest_words(dump.import_catalog(spread(lines))).persist()
+        entries, postings = ranking.index_products(last)
         levels.write_run(postings, f"{index_dir}/postings", batch_id, ranking.latest)
         levels.write_run(entries, f"{index_dir}/entries", batch_id, ranking.latest)
-        catalog.unpersist()
+        last.unpersist()
 
     return start_batches(lines_stream, checkpoint, handle, trigger or {"availableNow": True}, "catalog_index")
 
